@@ -147,6 +147,7 @@ def segment_contact(p1x, p1y, q1x, q1y, e) -> Column:
 
 def haversine_km(lat1, lng1, lat2, lng2) -> Column:
     """Great-circle distance on a sphere of radius 6371.0088 km."""
+    lat1, lng1, lat2, lng2 = (F.col(c) if isinstance(c, str) else c for c in (lat1, lng1, lat2, lng2))
     r = math.pi / 180.0
     dlat = (lat2 - lat1) * r
     dlng = (lng2 - lng1) * r

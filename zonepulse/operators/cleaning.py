@@ -56,7 +56,7 @@ def _ends_equal(p: Column) -> Column:
 
 def ring_is_valid(polygon="polygon") -> Column:
     """Non-null ring of at least three vertices, no null or NaN coordinate, first == last."""
-    p = F.col(polygon)
+    p = F.col(polygon) if isinstance(polygon, str) else polygon
     return F.coalesce(
         p.isNotNull()
         & (F.size(p) >= 3)
