@@ -18,12 +18,14 @@ key, where adaptive execution splits skewed cells.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.geometry import (
+    cross,
     finite,
     point_status,
     ring_bounds,
@@ -37,11 +39,19 @@ GLOBAL_LEVEL = -1
 MAX_LEVEL = 40
 # Coordinates beyond this magnitude are never placed in a cell.
 COORD_LIMIT = 1.0e12
+# Cells are powers of two in degrees, never finer than this.
+FINEST_CELL = 2.0**-20
 
 
 @dataclass
 class ZoneIndex:
-    """Grid index of zone rings: ``cells`` has ``level, cx, cy, cands``."""
+    """Grid index of zone rings.
+
+    ``cells`` has ``level, cx, cy`` and, per cell, ``inner`` (ids of zone rows
+    whose interior holds the whole cell), ``cands`` (zone rows whose ring
+    passes through the cell, with their edges) and ``cand_max`` (the largest
+    id among ``cands``). Cells a ring neither crosses nor covers are absent.
+    """
 
     cells: DataFrame
     levels: list[int]
@@ -66,69 +76,114 @@ def _zone_rows(zones: DataFrame, extra: list[str]) -> DataFrame:
     )
 
 
+def _power_of_two_below(x: float) -> float:
+    return max(2.0 ** math.floor(math.log2(x)), FINEST_CELL) if x > 0 else 1.0 / 64
+
+
+def _edge_meets_box(e, x0, y0, x1, y1) -> Column:
+    """The closed edge shares a point with the closed box (separating axes)."""
+    overlap = (
+        (F.least(e["ax"], e["cx"]) <= x1)
+        & (F.greatest(e["ax"], e["cx"]) >= x0)
+        & (F.least(e["ay"], e["cy"]) <= y1)
+        & (F.greatest(e["ay"], e["cy"]) >= y0)
+    )
+    sides = [
+        F.signum(cross(e["ax"], e["ay"], e["cx"], e["cy"], x, y))
+        for x, y in ((x0, y0), (x1, y0), (x0, y1), (x1, y1))
+    ]
+    all_pos = sides[0] > 0
+    all_neg = sides[0] < 0
+    for sd in sides[1:]:
+        all_pos = all_pos & (sd > 0)
+        all_neg = all_neg & (sd < 0)
+    return overlap & ~all_pos & ~all_neg
+
+
 def build_zone_index(
     zones: DataFrame,
     base_cell: float | None = None,
-    max_axis_cells: int = 4,
+    max_axis_cells: int = 16,
     broadcast_bytes: int = 256 << 20,
     extra: list[str] | None = None,
+    classify: bool = True,
 ) -> ZoneIndex:
     """Index valid zone rows by grid cell. ``zones`` must already be valid rings.
 
-    ``base_cell`` defaults to the median zone extent. ``extra`` names further
-    zone columns carried into each candidate (for example validity periods).
-    Runs two small Spark jobs over the zone table to size the grid.
+    Cell sizes are powers of two degrees (``base_cell`` times 2^level), so a
+    point's cell ``floor(x / size)`` and every cell corner are exact. Each
+    zone sits at the smallest level where it spans at most
+    ``max_axis_cells`` cells per axis. With ``classify`` each covered cell is
+    marked as crossed by the ring (the exact test is needed there) or wholly
+    inside it (no test needed); cells wholly outside are dropped. Without it
+    every cell of the zone's box is a candidate. ``extra`` names further zone
+    columns carried into each candidate. Runs one small job over the zones.
     """
     extra = list(extra or [])
     rows = _zone_rows(zones, extra)
     bounded = finite(F.col("minx")) & finite(F.col("maxx")) & finite(F.col("miny")) & finite(F.col("maxy"))
     extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+    # Binary exponent of the extent, computed once in Spark and used both for
+    # the set of levels and for each row's level, so the two always agree.
+    exponent = F.when(bounded & (extent > 0), F.floor(F.log2(extent)).cast("int"))
+    rows = rows.withColumn("_e", exponent).withColumn("_bounded", bounded)
+    stats = rows.agg(
+        F.percentile_approx(F.when(F.col("_e").isNotNull(), extent), 0.5).alias("median"),
+        F.collect_set("_e").alias("exponents"),
+        F.max((~F.col("_bounded")).cast("int")).alias("unbounded"),
+        F.sum(F.size("edges")).alias("edges"),
+    ).first()
     if base_cell is None:
-        med = rows.filter(bounded & (extent > 0)).agg(F.percentile_approx(extent, 0.5)).first()[0]
-        base_cell = float(med) if med else 1.0 / 32
-    per_axis = max(max_axis_cells - 1, 1)
-    level = F.when(~bounded, F.lit(GLOBAL_LEVEL)).otherwise(
-        F.least(
-            F.lit(MAX_LEVEL),
-            F.greatest(
-                F.lit(0),
-                F.ceil(F.log2(F.greatest(extent, F.lit(1e-300)) / F.lit(base_cell * per_axis))).cast("int"),
-            ),
-        )
-    ).cast("int")
-    size = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("level"))
-    leveled = rows.withColumn("level", level)
+        med = stats["median"]
+        base_cell = _power_of_two_below(float(med) / 8) if med else 1.0 / 64
+    b = int(math.log2(base_cell))
+    # A zone with extent below 2^(e+1) spans fewer than 2^(e+1-b-k) + 1 cells
+    # per axis at level k; pick the smallest level keeping that under the cap.
+    shift = b + max(int(math.log2(max(max_axis_cells - 1, 1))), 0) - 1
+
+    def level_of(e: int) -> int:
+        return min(MAX_LEVEL, max(0, e - shift))
+
+    levels = sorted({level_of(e) for e in (stats["exponents"] or [])} | ({GLOBAL_LEVEL} if stats["unbounded"] else set()))
+    est_bytes = int(stats["edges"] or 0) * max_axis_cells * max_axis_cells * 48
+    level = F.when(~F.col("_bounded"), F.lit(GLOBAL_LEVEL)).when(
+        F.col("_e").isNull(), F.lit(0)
+    ).otherwise(F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(0), F.col("_e") - shift))).cast("int")
+    leveled = rows.withColumn("level", level).withColumn(
+        "_s", F.lit(base_cell) * F.pow(F.lit(2.0), F.col("level").cast("double"))
+    )
     glob = F.col("level") == GLOBAL_LEVEL
+    zero = F.array(F.lit(0).cast("bigint"))
     spans = leveled.select(
         "*",
-        F.when(glob, F.array(F.lit(0).cast("bigint"))).otherwise(
-            F.sequence(F.floor(F.col("minx") / size), F.floor(F.col("maxx") / size))
-        ).alias("xs"),
-        F.when(glob, F.array(F.lit(0).cast("bigint"))).otherwise(
-            F.sequence(F.floor(F.col("miny") / size), F.floor(F.col("maxy") / size))
-        ).alias("ys"),
+        F.when(glob, zero).otherwise(F.sequence(F.floor(F.col("minx") / F.col("_s")), F.floor(F.col("maxx") / F.col("_s")))).alias("xs"),
+        F.when(glob, zero).otherwise(F.sequence(F.floor(F.col("miny") / F.col("_s")), F.floor(F.col("maxy") / F.col("_s")))).alias("ys"),
     )
-    stats = spans.agg(
-        F.collect_set("level").alias("levels"),
-        F.sum(F.size("xs") * F.size("ys") * (64 + 40 * F.size("edges"))).alias("bytes"),
-    ).first()
-    levels = sorted(stats["levels"] or [])
-    est_bytes = int(stats["bytes"] or 0)
-    cand = F.struct(
-        "id_zone", *extra, "minx", "maxx", "miny", "maxy", "edges"
+    cells = spans.select("*", F.explode("xs").alias("cx")).select("*", F.explode("ys").alias("cy"))
+    if classify:
+        s = F.col("_s")
+        # The box is widened by a hair so rounding can only add crossed cells.
+        pad = s * 1e-9
+        x0 = F.col("cx") * s - pad
+        x1 = (F.col("cx") + 1) * s + pad
+        y0 = F.col("cy") * s - pad
+        y1 = (F.col("cy") + 1) * s + pad
+        crossed = glob | F.exists("edges", lambda e: _edge_meets_box(e, x0, y0, x1, y1))
+        centre = point_status(F.col("edges"), (F.col("cx") + 0.5) * s, (F.col("cy") + 0.5) * s)
+        kind = F.when(crossed, F.lit("edge")).when(centre["odd"] & ~centre["on"], F.lit("inner"))
+    else:
+        kind = F.lit("edge")
+    cand = F.struct("id_zone", *extra, "minx", "maxx", "miny", "maxy", "edges")
+    marked = cells.select("level", "cx", "cy", "id_zone", cand.alias("cand"), kind.alias("kind")).filter(
+        F.col("kind").isNotNull()
     )
-    cells = (
-        spans.select(
-            "level",
-            F.explode("xs").alias("cx"),
-            "ys",
-            cand.alias("cand"),
-        )
-        .select("level", "cx", F.explode("ys").alias("cy"), "cand")
-        .groupBy("level", "cx", "cy")
-        .agg(F.collect_list("cand").alias("cands"))
+    is_edge = F.col("kind") == "edge"
+    grouped = marked.groupBy("level", "cx", "cy").agg(
+        F.collect_list(F.when(~is_edge, F.col("id_zone"))).alias("inner"),
+        F.collect_list(F.when(is_edge, F.col("cand"))).alias("cands"),
+        F.max(F.when(is_edge, F.col("id_zone"))).alias("cand_max"),
     )
-    return ZoneIndex(cells, levels, base_cell, est_bytes <= broadcast_bytes, extra)
+    return ZoneIndex(grouped, levels, base_cell, est_bytes <= broadcast_bytes, extra)
 
 
 def _cell_key(c: Column, size: float) -> Column:
@@ -136,13 +191,19 @@ def _cell_key(c: Column, size: float) -> Column:
 
 
 def with_candidates(pings: DataFrame, index: ZoneIndex, lat="latitude", lng="longitude") -> DataFrame:
-    """Add ``_cands``: every zone whose indexed cells hold the ping's cell."""
+    """Add ``_inner`` (ids of zones wholly holding the ping's cell), ``_cands``
+    (zones whose ring crosses the cell) and ``_cand_max`` (largest such id).
+    """
     out = pings
     names = []
     for k in index.levels:
         tag = f"_c{k + 1}"
         cells = index.cells.filter(F.col("level") == k).select(
-            F.col("cx").alias(f"{tag}x"), F.col("cy").alias(f"{tag}y"), F.col("cands").alias(tag)
+            F.col("cx").alias(f"{tag}x"),
+            F.col("cy").alias(f"{tag}y"),
+            F.col("inner").alias(f"{tag}i"),
+            F.col("cands").alias(tag),
+            F.col("cand_max").alias(f"{tag}m"),
         )
         if index.broadcast:
             cells = F.broadcast(cells)
@@ -150,8 +211,8 @@ def with_candidates(pings: DataFrame, index: ZoneIndex, lat="latitude", lng="lon
             kx = F.when(finite(F.col(lng)) & finite(F.col(lat)), F.lit(0).cast("bigint"))
             ky = kx
         else:
-            s = index.cell_size(k)
-            kx, ky = _cell_key(F.col(lng), s), _cell_key(F.col(lat), s)
+            size = index.cell_size(k)
+            kx, ky = _cell_key(F.col(lng), size), _cell_key(F.col(lat), size)
         out = (
             out.withColumn(f"{tag}kx", kx)
             .withColumn(f"{tag}ky", ky)
@@ -163,9 +224,17 @@ def with_candidates(pings: DataFrame, index: ZoneIndex, lat="latitude", lng="lon
             .drop(f"{tag}kx", f"{tag}ky", f"{tag}x", f"{tag}y")
         )
         names.append(tag)
-    empty = F.array().cast(index.cells.schema["cands"].dataType)
-    cands = F.concat(*[F.coalesce(F.col(n), empty) for n in names]) if names else empty
-    return out.withColumn("_cands", cands).drop(*names)
+    cand_type = index.cells.schema["cands"].dataType
+    no_cands = F.array().cast(cand_type)
+    no_ids = F.array().cast("array<bigint>")
+    if names:
+        cands = F.concat(*[F.coalesce(F.col(n), no_cands) for n in names])
+        inner = F.concat(*[F.coalesce(F.col(f"{n}i"), no_ids) for n in names])
+        cmax = F.greatest(*[F.col(f"{n}m") for n in names]) if len(names) > 1 else F.col(f"{names[0]}m")
+    else:
+        cands, inner, cmax = no_cands, no_ids, F.lit(None).cast("bigint")
+    drop = [c for n in names for c in (n, f"{n}i", f"{n}m")]
+    return out.select("*", cands.alias("_cands"), inner.alias("_inner"), cmax.alias("_cand_max")).drop(*drop)
 
 
 def _status_column(lat="latitude", lng="longitude") -> Column:
@@ -186,49 +255,55 @@ def _prepare(pings: DataFrame, zones: DataFrame) -> tuple[DataFrame, ZoneIndex]:
     return clean_pings(pings), build_zone_index(valid_zones(zones))
 
 
-def _statuses(pings: DataFrame, index: ZoneIndex, keep=None) -> DataFrame:
-    cols = keep or pings.columns
-    return with_candidates(pings, index).select(*cols, _status_column().alias("_st"))
+def _statuses(pings: DataFrame, index: ZoneIndex) -> DataFrame:
+    return with_candidates(pings, index).select(*pings.columns, "_inner", "_cand_max", _status_column().alias("_st"))
+
+
+def _inside_ids() -> Column:
+    return F.transform(F.filter(F.col("_st"), lambda s: s["st"]["odd"] & ~s["st"]["on"]), lambda s: s["id_zone"])
 
 
 def zone_matches(pings: DataFrame, zones: DataFrame, index: ZoneIndex | None = None) -> DataFrame:
     """Every (valid ping row, valid zone row) pair with the ping strictly inside the ring."""
     p, idx = _prepare(pings, zones) if index is None else (clean_pings(pings), index)
     st = _statuses(p, idx)
-    inside = F.filter(F.col("_st"), lambda s: s["st"]["odd"] & ~s["st"]["on"])
-    return st.select(*p.columns, F.explode(inside).alias("_z")).select(
-        *p.columns, F.col("_z.id_zone").alias("id_zone")
-    )
+    return st.select(*p.columns, F.explode(F.concat("_inner", _inside_ids())).alias("id_zone"))
 
 
 def boundary_pings(pings: DataFrame, zones: DataFrame, index: ZoneIndex | None = None) -> DataFrame:
     """Every (valid ping row, valid zone row) pair with the ping exactly on the ring."""
     p, idx = _prepare(pings, zones) if index is None else (clean_pings(pings), index)
-    st = _statuses(p, idx)
+    c = with_candidates(p, idx).filter(F.size("_cands") > 0)
+    st = c.select(*p.columns, _status_column().alias("_st"))
     on = F.filter(F.col("_st"), lambda s: s["st"]["on"])
-    return st.select(*p.columns, F.explode(on).alias("_z")).select(
-        *p.columns, F.col("_z.id_zone").alias("id_zone")
-    )
-
-
-def _zone_flags(p: DataFrame, idx: ZoneIndex) -> DataFrame:
-    st = _statuses(p, idx)
-    ids = F.transform(F.filter(F.col("_st"), lambda s: s["st"]["odd"] & ~s["st"]["on"]), lambda s: s["id_zone"])
-    on = F.exists(F.col("_st"), lambda s: s["st"]["on"])
-    return st.select(*p.columns, F.array_max(ids).alias("id_zone"), on.alias("_on_boundary"))
+    return st.select(*p.columns, F.explode(on).alias("_z")).select(*p.columns, F.col("_z.id_zone").alias("id_zone"))
 
 
 def assign_zone(pings: DataFrame, zones: DataFrame, index: ZoneIndex | None = None, boundary: bool = False) -> DataFrame:
     """Every valid ping row with ``id_zone``: the largest containing zone id, or null.
 
+    The exact ring test runs only for rings crossing the ping's cell, and
+    only when one of them could beat the best zone wholly holding the cell.
     With ``boundary=True`` also adds ``on_boundary``: the ping lies on some
-    valid zone's ring.
+    valid zone's ring (which always runs the test on crossing rings).
     """
     p, idx = _prepare(pings, zones) if index is None else (clean_pings(pings), index)
-    out = _zone_flags(p, idx)
+    c = with_candidates(p, idx)
+    inner_max = F.array_max("_inner")
     if boundary:
-        return out.withColumnRenamed("_on_boundary", "on_boundary")
-    return out.drop("_on_boundary")
+        st = c.select(*p.columns, "_inner", _status_column().alias("_st"))
+        return st.select(
+            *p.columns,
+            F.greatest(F.array_max("_inner"), F.array_max(_inside_ids())).alias("id_zone"),
+            F.exists("_st", lambda s: s["st"]["on"]).alias("on_boundary"),
+        )
+    settled = F.col("_cand_max").isNull() | (inner_max >= F.col("_cand_max"))
+    tested = F.greatest(inner_max, F.array_max(_inside_ids_of(_status_column())))
+    return c.select(*p.columns, F.when(settled, inner_max).otherwise(tested).alias("id_zone"))
+
+
+def _inside_ids_of(statuses: Column) -> Column:
+    return F.transform(F.filter(statuses, lambda s: s["st"]["odd"] & ~s["st"]["on"]), lambda s: s["id_zone"])
 
 
 def map_to_zone(pings: DataFrame, zones: DataFrame, index: ZoneIndex | None = None) -> DataFrame:
@@ -268,7 +343,7 @@ def nearest_zone_for_unzoned(
         F.struct(F.col("_maxy").alias("lat"), F.col("_maxx").alias("lng")),
     )
     wide = grown.select("id_zone", box_ring.alias("polygon"), ring_edges(F.col("polygon")).alias("ring_edges"))
-    widx = build_zone_index(wide, base_cell=idx.base_cell, extra=["ring_edges"])
+    widx = build_zone_index(wide, base_cell=idx.base_cell, extra=["ring_edges"], classify=False)
     px, py = F.col("longitude"), F.col("latitude")
 
     def dist(z):

@@ -4,7 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables that grow with the data; the others are small configuration.
+LARGE_TABLES = {"pings", "ping_lines", "leader_log"}
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the session's cores.
+
+    A Parquet file is split only at row-group boundaries, so a small table
+    written as one row group is scanned by one task and every stage that
+    follows without a shuffle would run on one core. Large inputs have many
+    files and row groups and are left untouched (no extra shuffle).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under the folder ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark, df) if name in LARGE_TABLES else df
