@@ -32,6 +32,7 @@ from zonepulse.functions.geometry import (
     ring_edges,
     segment_distance,
 )
+from zonepulse.functions.timecols import micros
 from zonepulse.operators.cleaning import clean_pings, finite_position, valid_zones
 from zonepulse.schemas import PING_SPEC, ZONE_SPEC, require
 
@@ -382,3 +383,117 @@ def unzoned_ping_cells(pings: DataFrame, zones: DataFrame, cell: float = 0.01) -
         )
     )
 
+
+
+def _segment_cells(x0: Column, y0: Column, x1: Column, y1: Column, size: float, limit: int) -> Column:
+    """Cells ``struct<cx, cy>`` of a segment's box at cell ``size``; null when it spans more than ``limit`` per axis."""
+    cx0, cx1 = F.floor(F.least(x0, x1) / size), F.floor(F.greatest(x0, x1) / size)
+    cy0, cy1 = F.floor(F.least(y0, y1) / size), F.floor(F.greatest(y0, y1) / size)
+    small = (cx1 - cx0 < limit) & (cy1 - cy0 < limit)
+    cells = F.flatten(
+        F.transform(F.sequence(cx0, cx1), lambda cx: F.transform(F.sequence(cy0, cy1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))))
+    )
+    return F.when(small, cells)
+
+
+def segment_zone_edges(
+    segments: DataFrame, zones: DataFrame, x0="x0", y0="y0", x1="x1", y1="y1", axis_limit: int = 8
+) -> DataFrame:
+    """Every (segment, valid zone row, edge) whose closed segments share a point.
+
+    Adds ``id_zone``, ``edge_index`` and ``kind`` ('cross' or 'touch').
+    Segments meet zones through the zone grid: a segment spanning at most
+    ``axis_limit`` cells per axis at a zone's level is equi-joined on those
+    cells, keeping each (segment, zone) pair only in the cell holding the low
+    corner of the two boxes' overlap, so no pair is seen twice. Longer
+    segments (GPS jumps) are few; they are joined to the zone boxes, a table
+    bounded by the zone configuration, with a box-overlap condition.
+    """
+    from zonepulse.functions.geometry import segment_contact
+
+    vz = valid_zones(zones)
+    idx = build_zone_index(vz, classify=False)
+    cols = segments.columns
+    sx0, sy0, sx1, sy1 = F.col(x0), F.col(y0), F.col(x1), F.col(y1)
+    lo_x, hi_x = F.least(sx0, sx1), F.greatest(sx0, sx1)
+    lo_y, hi_y = F.least(sy0, sy1), F.greatest(sy0, sy1)
+    seg = segments.filter(finite(sx0) & finite(sy0) & finite(sx1) & finite(sy1))
+    parts = []
+    for k in idx.levels:
+        level_cells = idx.cells.filter(F.col("level") == k)
+        cells = level_cells.select("cx", "cy", F.explode("cands").alias("z"))
+        if idx.broadcast:
+            cells = F.broadcast(cells)
+        overlap = (lo_x <= F.col("z.maxx")) & (hi_x >= F.col("z.minx")) & (lo_y <= F.col("z.maxy")) & (hi_y >= F.col("z.miny"))
+        if k == GLOBAL_LEVEL:
+            keyed = seg.select(*cols, F.lit(0).cast("bigint").alias("_kx"), F.lit(0).cast("bigint").alias("_ky"))
+            cond = (F.col("_kx") == F.col("cx")) & (F.col("_ky") == F.col("cy"))
+            parts.append(keyed.join(cells, cond & overlap).select(*cols, "z"))
+            continue
+        size = idx.cell_size(k)
+        keyed_all = seg.select(*cols, _segment_cells(sx0, sy0, sx1, sy1, size, axis_limit).alias("_cells"))
+        keyed = keyed_all.filter(F.col("_cells").isNotNull()).select(*cols, F.explode("_cells").alias("_k")).select(
+            *cols, F.col("_k.cx").alias("_kx"), F.col("_k.cy").alias("_ky")
+        )
+        ref_x = F.floor(F.greatest(lo_x, F.col("z.minx")) / size)
+        ref_y = F.floor(F.greatest(lo_y, F.col("z.miny")) / size)
+        cond = (F.col("_kx") == F.col("cx")) & (F.col("_ky") == F.col("cy")) & (ref_x == F.col("cx")) & (ref_y == F.col("cy"))
+        parts.append(keyed.join(cells, cond & overlap).select(*cols, "z"))
+        # Long segments meet this level's zone rows by box overlap; those rows
+        # are bounded by the zone configuration.
+        level_zones = level_cells.select(F.explode("cands").alias("z")).distinct()
+        longs = keyed_all.filter(F.col("_cells").isNull()).select(*cols)
+        parts.append(longs.join(F.broadcast(level_zones), overlap).select(*cols, "z"))
+    if not parts:
+        return segments.limit(0).select(*cols, F.lit(None).cast("bigint").alias("id_zone"), F.lit(None).cast("int").alias("edge_index"), F.lit(None).cast("string").alias("kind"))
+    pairs = parts[0]
+    for p in parts[1:]:
+        pairs = pairs.unionByName(p)
+    hits = F.filter(
+        F.transform(F.col("z.edges"), lambda e: F.struct(e["i"].alias("i"), segment_contact(sx0, sy0, sx1, sy1, e).alias("kind"))),
+        lambda h: h["kind"].isNotNull(),
+    )
+    return pairs.select(*cols, F.col("z.id_zone").alias("id_zone"), F.explode(hits).alias("_h")).select(
+        *cols, "id_zone", F.col("_h.i").cast("int").alias("edge_index"), F.col("_h.kind").alias("kind")
+    )
+
+
+def map_to_zone_as_of(pings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Zoned pings using the zone version in force at each ping's time.
+
+    ``versions`` has ``id_zone, valid_from, valid_to, polygon`` (valid_to
+    null while current); a version applies when valid_from <= timestamp <
+    valid_to. Pings before every version, or in no applying zone, drop.
+    """
+    require(pings, PING_SPEC, "pings")
+    p = clean_pings(pings)
+    v = versions.select(
+        "id_zone", "polygon", micros("valid_from").alias("_from"), micros("valid_to").alias("_to")
+    )
+    idx = build_zone_index(valid_zones(v), extra=["_from", "_to"], classify=False)
+    t = micros("timestamp")
+    c = with_candidates(p, idx)
+    applying = F.filter(F.col("_cands"), lambda z: (z["_from"] <= t) & (z["_to"].isNull() | (t < z["_to"])))
+    st = c.select(*p.columns, applying.alias("_cands"))
+    ids = _inside_ids_of(_status_column())
+    return st.select(*p.columns, F.array_max(ids).alias("id_zone")).filter(F.col("id_zone").isNotNull())
+
+
+def sample_per_zone(zoned: DataFrame, per_zone: int = 100, seed: int = 7) -> DataFrame:
+    """Up to ``per_zone`` zoned pings per zone drawn without replacement.
+
+    Each row gets a pseudo-random key from a hash of the seed and its
+    values, so the draw is repeatable for a seed whatever the partitioning;
+    the smallest keys win. ``row_number() <= k`` plans as a group limit
+    before the shuffle, so a hot zone ships at most ``k`` rows per task.
+    """
+    from pyspark.sql import Window
+
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in zoned.columns])
+    w = Window.partitionBy("id_zone").orderBy("_key")
+    return (
+        zoned.withColumn("_key", key)
+        .withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= per_zone)
+        .drop("_key", "_rn")
+    )

@@ -67,7 +67,9 @@ def carry_forward_max(
     (and growing along the order), this labels each row with its run's start.
     """
     b = _bucketed(df.withColumn("_v", value), order[0], bucket_us)
-    w_in = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame includes rows tied with the current one, so exact copies
+    # always see each other's run starts.
+    w_in = Window.partitionBy(key, "_b").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     inner = b.withColumn("_in", F.max("_v").over(w_in))
     per = b.groupBy(key, "_b").agg(F.max("_v").alias("_bm"))
     w_b = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -252,3 +254,42 @@ def located_pings(pings: DataFrame, zones: DataFrame) -> DataFrame:
     p = clean_pings(pings).filter(finite_position())
     return assign_zone(p, zones)
 
+
+
+def driver_legs(pings: DataFrame) -> DataFrame:
+    """Each driver's legs between consecutive distinct valid finite fixes.
+
+    Fixes are ordered by time, then latitude, then longitude; equal fixes
+    collapse and legs of zero length are skipped.
+    """
+    f = _fixes(pings, in_range=False)
+    order = ["timestamp", "latitude", "longitude"]
+    prev = with_previous(f, "driver", order, order)
+    moved = ~((F.col("prev_latitude") == F.col("latitude")) & (F.col("prev_longitude") == F.col("longitude")))
+    return prev.filter(F.col("prev_timestamp").isNotNull() & moved).select(
+        "driver",
+        F.col("prev_timestamp").alias("from_ts"),
+        F.col("timestamp").alias("to_ts"),
+        F.col("prev_longitude").alias("x0"),
+        F.col("prev_latitude").alias("y0"),
+        F.col("longitude").alias("x1"),
+        F.col("latitude").alias("y1"),
+    )
+
+
+def boundary_crossings(pings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Legs joined to the zone edges they meet: 'cross' for proper crossings, else 'touch'."""
+    from zonepulse.operators.spatial import segment_zone_edges
+
+    hits = segment_zone_edges(driver_legs(pings), zones)
+    return hits.select("driver", "from_ts", "to_ts", "id_zone", "edge_index", "kind")
+
+
+def zone_crossing_counts(crossings: DataFrame) -> DataFrame:
+    """Per zone: legs properly crossing its ring, crossing rows and distinct drivers."""
+    c = crossings.filter(F.col("kind") == "cross")
+    return c.groupBy("id_zone").agg(
+        F.countDistinct("driver", "from_ts", "to_ts").alias("n_legs"),
+        F.count(F.lit(1)).alias("n_crossings"),
+        F.countDistinct("driver").alias("n_drivers"),
+    )

@@ -156,3 +156,24 @@ def leader_merge(spark: SparkSession, root: str) -> DataFrame:
     latest = leader_log.leader_log_latest(table(spark, root, "leader_log"))
     return leader_log.leader_merge(latest, leaders(spark, root))
 
+
+
+def boundary_crossings(spark: SparkSession, root: str) -> DataFrame:
+    pings, zones = pings_and_zones(spark, root)
+    return tracks.boundary_crossings(pings.select(*PING_COLUMNS), zones)
+
+
+def zone_crossing_counts(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.zone_crossing_counts(boundary_crossings(spark, root))
+
+
+def ping_sample_per_zone(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.sample_per_zone(zoned_pings(spark, root).select(*PING_COLUMNS, "id_zone"))
+
+
+def map_to_zone_as_of(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.sources.zone_files import zone_history
+
+    versions = zone_history(table(spark, root, "zone_files"))
+    pings = table(spark, root, "pings").select(*PING_COLUMNS)
+    return spatial.map_to_zone_as_of(pings, versions).select(*PING_COLUMNS, "id_zone")
