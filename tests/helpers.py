@@ -54,7 +54,7 @@ def spark_rows(df, digits: int = 10) -> collections.Counter:
 
 
 def duck_rows(root: str, sql: str, digits: int = 10) -> collections.Counter:
-    return rows_of_arrow(duck_connect(root).execute(sql).to_arrow_table(), digits)
+    return rows_of_arrow(duck_connect(root).sql(sql).to_arrow_table(), digits)
 
 
 def assert_same_rows(df, root: str, sql: str, digits: int = 10) -> None:
