@@ -71,12 +71,12 @@ zp AS (
 GEOMETRY_PREFIX = "WITH " + ",".join([_VALID_PINGS, _VALID_ZONES, _PING_ZONE_STATUS])
 
 
-def _sessions(minutes: int) -> str:
+def _sessions(minutes: int, source: str = "zp") -> str:
     return f"""
 zn AS (
   SELECT driver, "timestamp", latitude, longitude, id_zone,
          row_number() OVER (PARTITION BY driver ORDER BY "timestamp") AS rn
-  FROM zp
+  FROM {source}
 ),
 walk AS (
   SELECT driver, rn, "timestamp" AS anchor FROM zn WHERE rn = 1
@@ -416,3 +416,17 @@ BOUNDARY_CROSSINGS = _LEGS + " SELECT * FROM hits"
 ZONE_CROSSING_COUNTS = _LEGS + """
 SELECT id_zone, count(DISTINCT (driver, from_ts, to_ts)) AS n_legs, count(*) AS n_crossings,
   count(DISTINCT driver) AS n_drivers FROM hits WHERE kind = 'cross' GROUP BY id_zone"""
+
+
+ZONE_SLIDING_COUNTS = GEOMETRY_PREFIX + """,
+w AS (SELECT id_zone, (epoch_us("timestamp") // 300000000) * 300 - 300 * k AS s
+      FROM zp, range(0, 6) t(k))
+SELECT id_zone, to_timestamp(s) AS window_start, count(*) AS n_pings FROM w GROUP BY 1, 2"""
+
+# Zoned pings that are not more than an hour behind the latest fix among
+# zoned pings that arrived strictly earlier.
+SESSIONS_STREAM_WATERMARK = GEOMETRY_PREFIX.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+seen AS (SELECT *, max(epoch_us("timestamp")) OVER (ORDER BY epoch_us(received_at)
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM zp),
+ontime AS (SELECT * FROM seen WHERE m IS NULL OR epoch_us("timestamp") >= m - 3600000000),
+""" + _sessions(10, "ontime").lstrip() + " SELECT * FROM sess"
