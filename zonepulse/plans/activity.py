@@ -177,3 +177,57 @@ def map_to_zone_as_of(spark: SparkSession, root: str) -> DataFrame:
     versions = zone_history(table(spark, root, "zone_files"))
     pings = table(spark, root, "pings").select(*PING_COLUMNS)
     return spatial.map_to_zone_as_of(pings, versions).select(*PING_COLUMNS, "id_zone")
+
+
+def _transitions(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.zone_transitions(zoned_pings(spark, root))
+
+
+def zone_hops(spark: SparkSession, root: str, source: int = 150) -> DataFrame:
+    from zonepulse.operators.graph import zone_hops as hops
+
+    ids = valid_zones(table(spark, root, "zones")).select("id_zone")
+    return hops(spark, _transitions(spark, root), ids, source)
+
+
+def zone_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.operators.graph import zone_pagerank as pagerank
+
+    return pagerank(spark, _transitions(spark, root))
+
+
+def hotspot_components(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.operators.cleaning import clean_pings, finite_position
+    from zonepulse.operators.graph import hotspot_components as components
+
+    valid = clean_pings(table(spark, root, "pings")).filter(finite_position())
+    return components(spark, valid)
+
+
+def next_zone_model(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.operators.models import next_zone_model as model
+
+    return model(session_table(spark, root))
+
+
+def hotspot_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.operators.cleaning import clean_pings, finite_position
+    from zonepulse.operators.models import hotspot_kmeans as kmeans
+
+    valid = clean_pings(table(spark, root, "pings")).filter(
+        finite_position() & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    )
+    return kmeans(valid)
+
+
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.operators.models import zone_demand_forecast as forecast
+
+    return forecast(zoned_pings(spark, root))
+
+
+def ping_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.operators.cleaning import clean_pings
+    from zonepulse.operators.models import ping_anomaly_scores as scores
+
+    return scores(spark, clean_pings(table(spark, root, "pings")))

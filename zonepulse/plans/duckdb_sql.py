@@ -430,3 +430,19 @@ seen AS (SELECT *, max(epoch_us("timestamp")) OVER (ORDER BY epoch_us(received_a
                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM zp),
 ontime AS (SELECT * FROM seen WHERE m IS NULL OR epoch_us("timestamp") >= m - 3600000000),
 """ + _sessions(10, "ontime").lstrip() + " SELECT * FROM sess"
+
+
+ZONE_HOPS = GEOMETRY_PREFIX.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+z AS (SELECT DISTINCT driver, "timestamp", latitude, longitude, id_zone FROM zp),
+l AS (SELECT driver, id_zone, "timestamp", lag(id_zone) OVER w AS pz, lag("timestamp") OVER w AS pt FROM z
+      WINDOW w AS (PARTITION BY driver ORDER BY "timestamp", latitude, longitude, id_zone)),
+tr AS (SELECT pz AS from_zone, id_zone AS to_zone, count(*) AS n_moves FROM l
+       WHERE pz IS NOT NULL AND pz <> id_zone AND epoch_us("timestamp") - epoch_us(pt) <= 1800000000 GROUP BY 1, 2),
+e AS (SELECT from_zone, to_zone FROM tr WHERE n_moves >= 3),
+src AS (SELECT 150 AS id_zone WHERE EXISTS (SELECT 1 FROM e WHERE from_zone = 150)
+                              OR EXISTS (SELECT 1 FROM vz WHERE id_zone = 150)),
+bfs(id_zone, hops) AS (
+  SELECT id_zone, 0 FROM src
+  UNION
+  SELECT e.to_zone, bfs.hops + 1 FROM bfs JOIN e ON e.from_zone = bfs.id_zone WHERE bfs.hops < 400)
+SELECT CAST(id_zone AS BIGINT) AS id_zone, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY 1"""
