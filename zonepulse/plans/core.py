@@ -88,3 +88,15 @@ def unzoned_ping_cells(spark: SparkSession, root: str) -> DataFrame:
     return spatial.unzoned_ping_cells(pings.select(*PING_COLUMNS), zones)
 
 
+
+
+def zone_adjacency(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.operators.zone_pairs import zone_adjacency as adjacency
+
+    return adjacency(table(spark, root, "zones"))
+
+
+def zone_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    from zonepulse.operators.zone_pairs import zone_overlaps as overlaps
+
+    return overlaps(table(spark, root, "zones"))
