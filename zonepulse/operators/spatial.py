@@ -104,7 +104,7 @@ def _edge_meets_box(e, x0, y0, x1, y1) -> Column:
 def build_zone_index(
     zones: DataFrame,
     base_cell: float | None = None,
-    max_axis_cells: int = 16,
+    max_axis_cells: int = 64,
     broadcast_bytes: int = 256 << 20,
     extra: list[str] | None = None,
     classify: bool = True,
@@ -132,11 +132,17 @@ def build_zone_index(
         F.percentile_approx(F.when(F.col("_e").isNotNull(), extent), 0.5).alias("median"),
         F.collect_set("_e").alias("exponents"),
         F.max((~F.col("_bounded")).cast("int")).alias("unbounded"),
-        F.sum(F.size("edges")).alias("edges"),
+        # Each edge crosses at most two cells per cell of length it spans, so a
+        # ring has at most min(A^2, 2 A edges) crossed cells, each holding
+        # its edges; wholly covered cells hold one id.
+        F.sum(
+            F.least(F.lit(max_axis_cells**2), 2 * max_axis_cells * F.size("edges")) * (40 * F.size("edges") + 64)
+            + F.lit(8 * max_axis_cells**2)
+        ).alias("bytes"),
     ).first()
     if base_cell is None:
         med = stats["median"]
-        base_cell = _power_of_two_below(float(med) / 8) if med else 1.0 / 64
+        base_cell = _power_of_two_below(float(med) / (max_axis_cells / 2)) if med else 1.0 / 64
     b = int(math.log2(base_cell))
     # A zone with extent below 2^(e+1) spans fewer than 2^(e+1-b-k) + 1 cells
     # per axis at level k; pick the smallest level keeping that under the cap.
@@ -146,7 +152,7 @@ def build_zone_index(
         return min(MAX_LEVEL, max(0, e - shift))
 
     levels = sorted({level_of(e) for e in (stats["exponents"] or [])} | ({GLOBAL_LEVEL} if stats["unbounded"] else set()))
-    est_bytes = int(stats["edges"] or 0) * max_axis_cells * max_axis_cells * 48
+    est_bytes = int(stats["bytes"] or 0)
     level = F.when(~F.col("_bounded"), F.lit(GLOBAL_LEVEL)).when(
         F.col("_e").isNull(), F.lit(0)
     ).otherwise(F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(0), F.col("_e") - shift))).cast("int")
@@ -250,10 +256,53 @@ def _status_column(lat="latitude", lng="longitude") -> Column:
     return F.transform(F.col("_cands"), status)
 
 
+_INDEX_CACHE: dict = {}
+_INDEX_CACHE_SIZE = 4
+
+
+def _source_stamp(df: DataFrame) -> tuple:
+    """Sizes and modification times of the files behind ``df`` (empty if none)."""
+    files = df.inputFiles()
+    if not files:
+        return ()
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        stamp.append((f, st.getLen(), st.getModificationTime()))
+    return tuple(sorted(stamp))
+
+
+def zone_index_for(zones: DataFrame) -> ZoneIndex:
+    """The grid index of the valid rows of ``zones``, reused within the session.
+
+    The key is the zone plan's semantic hash together with the sizes and
+    modification times of its input files, so a changed zone table is
+    indexed again; plans that read no files are always indexed afresh.
+    """
+    vz = valid_zones(zones)
+    stamp = _source_stamp(zones)
+    if not stamp:
+        return build_zone_index(vz)
+    key = (id(zones.sparkSession), vz.semanticHash(), stamp)
+    hit = _INDEX_CACHE.get(key)
+    if hit is not None:
+        return hit
+    idx = build_zone_index(vz)
+    idx.cells = idx.cells.cache()
+    _INDEX_CACHE[key] = idx
+    while len(_INDEX_CACHE) > _INDEX_CACHE_SIZE:
+        old = _INDEX_CACHE.pop(next(iter(_INDEX_CACHE)))
+        old.cells.unpersist()
+    return idx
+
+
 def _prepare(pings: DataFrame, zones: DataFrame) -> tuple[DataFrame, ZoneIndex]:
     require(pings, PING_SPEC, "pings")
     require(zones, ZONE_SPEC, "zones")
-    return clean_pings(pings), build_zone_index(valid_zones(zones))
+    return clean_pings(pings), zone_index_for(zones)
 
 
 def _statuses(pings: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -327,7 +376,7 @@ def nearest_zone_for_unzoned(
     require(pings, PING_SPEC, "pings")
     vz = valid_zones(zones)
     p = clean_pings(pings).filter(finite_position())
-    idx = build_zone_index(vz)
+    idx = zone_index_for(zones)
     unzoned = assign_zone(p, vz, idx).filter(F.col("id_zone").isNull()).drop("id_zone")
     # Widen each ring's box so any zone within reach shares a cell with the ping.
     b = ring_bounds(F.col("polygon"))
@@ -344,7 +393,7 @@ def nearest_zone_for_unzoned(
         F.struct(F.col("_maxy").alias("lat"), F.col("_maxx").alias("lng")),
     )
     wide = grown.select("id_zone", box_ring.alias("polygon"), ring_edges(F.col("polygon")).alias("ring_edges"))
-    widx = build_zone_index(wide, base_cell=idx.base_cell, extra=["ring_edges"], classify=False)
+    widx = build_zone_index(wide, base_cell=idx.base_cell, max_axis_cells=4, extra=["ring_edges"], classify=False)
     px, py = F.col("longitude"), F.col("latitude")
 
     def dist(z):
@@ -412,7 +461,7 @@ def segment_zone_edges(
     from zonepulse.functions.geometry import segment_contact
 
     vz = valid_zones(zones)
-    idx = build_zone_index(vz, classify=False)
+    idx = build_zone_index(vz, max_axis_cells=4, classify=False)
     cols = segments.columns
     sx0, sy0, sx1, sy1 = F.col(x0), F.col(y0), F.col(x1), F.col(y1)
     lo_x, hi_x = F.least(sx0, sx1), F.greatest(sx0, sx1)
@@ -470,7 +519,7 @@ def map_to_zone_as_of(pings: DataFrame, versions: DataFrame) -> DataFrame:
     v = versions.select(
         "id_zone", "polygon", micros("valid_from").alias("_from"), micros("valid_to").alias("_to")
     )
-    idx = build_zone_index(valid_zones(v), extra=["_from", "_to"], classify=False)
+    idx = build_zone_index(valid_zones(v), max_axis_cells=4, extra=["_from", "_to"], classify=False)
     t = micros("timestamp")
     c = with_candidates(p, idx)
     applying = F.filter(F.col("_cands"), lambda z: (z["_from"] <= t) & (z["_to"].isNull() | (t < z["_to"])))

@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.operators.cleaning import valid_zones
 from zonepulse.operators.sessions import DEFAULT_LENGTH
-from zonepulse.operators.spatial import build_zone_index, map_to_zone
+from zonepulse.operators.spatial import map_to_zone, zone_index_for
 from zonepulse.streaming.session_store import SessionStore
 
 
@@ -30,7 +29,7 @@ def run_daily_sessions(
     day's batch can be rerun and leaves the table unchanged. Returns the
     table after the last day.
     """
-    index = build_zone_index(valid_zones(zones))
+    index = zone_index_for(zones)
     store = SessionStore(spark, folder, length)
     previous = None
     for day in arrival_days(pings):

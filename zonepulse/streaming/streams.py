@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonepulse.functions.timecols import micros
-from zonepulse.operators.cleaning import valid_zones
 from zonepulse.operators.ranking import top_driver_per_zone
 from zonepulse.operators.sessions import DEFAULT_LENGTH, to_micros
-from zonepulse.operators.spatial import build_zone_index, map_to_zone
+from zonepulse.operators.spatial import map_to_zone, zone_index_for
 from zonepulse.sources import landing
 from zonepulse.streaming.session_store import SESSION_COLUMNS, SessionStore
 
@@ -71,7 +70,7 @@ def leaders_stream(
     that late pings change) and the leader table is published after it under
     ``folder/leaders/batch=<id>``. Returns the latest published table.
     """
-    index = build_zone_index(valid_zones(zones))
+    index = zone_index_for(zones)
     store = SessionStore(spark, f"{folder}/store", length)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -97,7 +96,7 @@ def zone_sliding_counts(
     lives in the checkpoint, and each batch's full result replaces the
     published table.
     """
-    index = build_zone_index(valid_zones(zones))
+    index = zone_index_for(zones)
     zoned = map_to_zone(pings.select(*PING_COLUMNS), zones, index)
     counts = zoned.groupBy("id_zone", F.window("timestamp", size, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("n_pings")
@@ -129,7 +128,7 @@ def sessions_stream_watermark(
     Micro-batches must arrive in arrival order; the within-batch maximum is a
     window over the batch, whose size the trigger bounds.
     """
-    index = build_zone_index(valid_zones(zones))
+    index = zone_index_for(zones)
     store = SessionStore(spark, f"{folder}/store", length)
     late_us = to_micros(lateness)
     length_us = to_micros(length)
