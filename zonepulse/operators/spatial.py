@@ -32,6 +32,7 @@ from zonepulse.functions.geometry import (
     ring_edges,
     segment_distance,
 )
+from zonepulse.functions.rows import keep_where
 from zonepulse.functions.timecols import micros
 from zonepulse.operators.cleaning import clean_pings, finite_position, valid_zones
 from zonepulse.schemas import PING_SPEC, ZONE_SPEC, require
@@ -362,7 +363,7 @@ def map_to_zone(pings: DataFrame, zones: DataFrame, index: ZoneIndex | None = No
     Other input columns are kept. Pings in no zone, or only on boundaries,
     are dropped; repeated rows each give a row.
     """
-    return assign_zone(pings, zones, index).filter(F.col("id_zone").isNotNull())
+    return keep_where(assign_zone(pings, zones, index), F.col("id_zone").isNotNull())
 
 
 def nearest_zone_for_unzoned(
@@ -377,7 +378,7 @@ def nearest_zone_for_unzoned(
     vz = valid_zones(zones)
     p = clean_pings(pings).filter(finite_position())
     idx = zone_index_for(zones)
-    unzoned = assign_zone(p, vz, idx).filter(F.col("id_zone").isNull()).drop("id_zone")
+    unzoned = keep_where(assign_zone(p, vz, idx), F.col("id_zone").isNull()).drop("id_zone")
     # Widen each ring's box so any zone within reach shares a cell with the ping.
     b = ring_bounds(F.col("polygon"))
     grown = vz.select(
@@ -409,7 +410,7 @@ def nearest_zone_for_unzoned(
     best = F.array_min(
         F.transform(F.col("_d"), lambda s: F.struct(s["d"].alias("d"), (-s["id_zone"]).alias("neg")))
     )
-    return cand.filter(F.size("_d") > 0).select(
+    return keep_where(cand, F.size("_d") > 0).select(
         *cols, (-best["neg"]).alias("id_zone"), best["d"].alias("distance_deg")
     )
 
@@ -418,7 +419,7 @@ def unzoned_ping_cells(pings: DataFrame, zones: DataFrame, cell: float = 0.01) -
     """Coverage gaps: valid finite pings in no zone, counted on a grid of ``cell`` degrees."""
     require(pings, PING_SPEC, "pings")
     p = clean_pings(pings).filter(finite_position())
-    z = assign_zone(p, zones, boundary=True).filter(F.col("id_zone").isNull())
+    z = keep_where(assign_zone(p, zones, boundary=True), F.col("id_zone").isNull())
     scale = 1.0 / cell
     return (
         z.groupBy(
@@ -525,7 +526,7 @@ def map_to_zone_as_of(pings: DataFrame, versions: DataFrame) -> DataFrame:
     applying = F.filter(F.col("_cands"), lambda z: (z["_from"] <= t) & (z["_to"].isNull() | (t < z["_to"])))
     st = c.select(*p.columns, applying.alias("_cands"))
     ids = _inside_ids_of(_status_column())
-    return st.select(*p.columns, F.array_max(ids).alias("id_zone")).filter(F.col("id_zone").isNotNull())
+    return keep_where(st.select(*p.columns, F.array_max(ids).alias("id_zone")), F.col("id_zone").isNotNull())
 
 
 def sample_per_zone(zoned: DataFrame, per_zone: int = 100, seed: int = 7) -> DataFrame:

@@ -210,10 +210,10 @@ def ping_files_stream_ingest(spark: SparkSession, files: DataFrame, folder: str,
             "file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
         )
         c = landing.classify_lines(lines).cache()
-        c.filter(F.col("kind") == "kept").select(
+        landing.of_kind(c, "kept").select(
             "file", "line_no", "driver", "timestamp", "latitude", "longitude"
         ).write.mode("overwrite").parquet(f"{folder}/clean/batch={batch_id}")
-        c.filter(F.col("kind") == "rejected").select("file", "line_no", "line", "reason").write.mode(
+        landing.of_kind(c, "rejected").select("file", "line_no", "line", "reason").write.mode(
             "overwrite"
         ).parquet(f"{folder}/quarantine/batch={batch_id}")
         c.unpersist()
