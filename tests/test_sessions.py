@@ -129,3 +129,13 @@ def test_leader_input_is_checked(spark):
     bad = spark.createDataFrame([(1, "a", "x", 1)], "id_zone bigint, driver string, session_created_at string, count int")
     with pytest.raises(ValueError):
         ranking.top_driver_per_zone(bad)
+
+
+def test_dwell_quantiles_from_visits(spark):
+    from zonepulse.operators.tracks import zone_dwell_quantiles
+
+    rows = [("a", 7, 60.0), ("b", 7, 120.0), ("a", 7, 0.0), ("c", 8, 30.0)]
+    visits = spark.createDataFrame(rows, "driver string, id_zone bigint, dwell_seconds double")
+    got = {r.id_zone: r for r in zone_dwell_quantiles(visits).collect()}
+    assert (got[7].n_visits, got[7].n_drivers, got[7].total_dwell_seconds, got[7].p50_dwell_seconds) == (3, 2, 180.0, 60.0)
+    assert got[8].p99_dwell_seconds == 30.0

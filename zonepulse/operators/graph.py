@@ -132,11 +132,14 @@ def connected_cells(spark: SparkSession, cells: DataFrame) -> DataFrame:
 
 def hotspot_components(spark: SparkSession, valid_finite: DataFrame, cells_per_degree: int = 200, share: float = 0.002) -> DataFrame:
     """Busy grid cells (at least ``share`` of all rows) grouped into 8-connected components."""
-    total = valid_finite.count()
-    counts = valid_finite.groupBy(
-        F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("cell_lat"),
-        F.floor(F.col("longitude") * cells_per_degree).cast("int").alias("cell_lng"),
-    ).agg(F.count(F.lit(1)).alias("n_pings"))
+    counts = _settle(
+        spark,
+        valid_finite.groupBy(
+            F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("cell_lat"),
+            F.floor(F.col("longitude") * cells_per_degree).cast("int").alias("cell_lng"),
+        ).agg(F.count(F.lit(1)).alias("n_pings")),
+    )
+    total = counts.agg(F.sum("n_pings")).first()[0] or 0
     busy = _settle(spark, counts.filter(F.col("n_pings") >= F.lit(share * total)))
     comps = connected_cells(spark, busy.select("cell_lat", "cell_lng"))
     return busy.join(comps, ["cell_lat", "cell_lng"]).select("cell_lat", "cell_lng", "n_pings", "comp_lat", "comp_lng")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.timecols import MICROS_PER_HOUR, MICROS_PER_MINUTE, iso_weekday, truncate, utc_date, utc_hour_of_day
 from zonepulse.operators.cleaning import clean_pings
 from zonepulse.operators.ranking import top_driver_per_zone
+from zonepulse.session import materialize
 
 
 def zone_hourly_activity(zoned: DataFrame) -> DataFrame:
@@ -113,12 +114,13 @@ def zone_session_quantiles_approx(sessions: DataFrame, accuracy: int = 10000) ->
 def heavy_drivers(spark: SparkSession, pings: DataFrame, share: float = 0.01) -> DataFrame:
     """Drivers holding at least ``share`` of valid pings, with their counts.
 
-    Counts are exact (a partial aggregate per driver); the total is taken
-    first as one scalar, so the threshold is applied without a global window.
+    Counts are exact (a partial aggregate per driver, materialised once);
+    the total is summed from them, so the pings are scanned once and the
+    threshold is applied without a global window.
     """
     valid = clean_pings(pings).select("driver")
-    total = valid.count()
-    counts = valid.groupBy("driver").agg(F.count(F.lit(1)).alias("approx_pings"))
+    counts = materialize(spark, valid.groupBy("driver").agg(F.count(F.lit(1)).alias("approx_pings")))
+    total = counts.agg(F.sum("approx_pings")).first()[0] or 0
     return counts.filter(F.col("approx_pings") >= F.lit(share * total))
 
 

@@ -293,3 +293,24 @@ def zone_crossing_counts(crossings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_crossings"),
         F.countDistinct("driver").alias("n_drivers"),
     )
+
+
+def zone_dwell_quantiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per zone: visits, drivers, total and mean dwell, and approximate dwell percentiles.
+
+    Percentiles come from Spark's mergeable quantile sketches, so a zone
+    with a third of all visits is summarised in each task before the shuffle.
+    """
+    q = F.percentile_approx("dwell_seconds", [0.5, 0.9, 0.99], accuracy)
+    return visits.groupBy("id_zone").agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        F.countDistinct("driver").alias("n_drivers"),
+        F.sum("dwell_seconds").alias("total_dwell_seconds"),
+        F.avg("dwell_seconds").alias("mean_dwell_seconds"),
+        q.alias("_q"),
+    ).select(
+        "id_zone", "n_visits", "n_drivers", "total_dwell_seconds", "mean_dwell_seconds",
+        F.get("_q", 0).alias("p50_dwell_seconds"),
+        F.get("_q", 1).alias("p90_dwell_seconds"),
+        F.get("_q", 2).alias("p99_dwell_seconds"),
+    )

@@ -231,3 +231,8 @@ def ping_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     from zonepulse.operators.models import ping_anomaly_scores as scores
 
     return scores(spark, clean_pings(table(spark, root, "pings")))
+
+
+def zone_dwell_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """How long drivers stay per visit in each zone, for staffing and pricing zones."""
+    return tracks.zone_dwell_quantiles(tracks.zone_visits(_located(spark, root)))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,3 +49,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for small aggregates that feed both a scalar and the final result,
+    so the large input behind them is scanned once; the checkpoint also cuts
+    lineage, so a lost executor does not recompute the aggregate.
+    """
+    checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
