@@ -491,7 +491,11 @@ def segment_zone_edges(
         parts.append(keyed.join(cells, cond & overlap).select(*cols, "z"))
         # Long segments meet this level's zone rows by box overlap; those rows
         # are bounded by the zone configuration.
-        level_zones = level_cells.select(F.explode("cands").alias("z")).distinct()
+        # Each zone row once: from the cell holding its box's low corner, so
+        # repeated zone rows stay repeated.
+        level_zones = level_cells.select("cx", "cy", F.explode("cands").alias("z")).filter(
+            (F.floor(F.col("z.minx") / size) == F.col("cx")) & (F.floor(F.col("z.miny") / size) == F.col("cy"))
+        ).select("z")
         longs = keyed_all.filter(F.col("_cells").isNull()).select(*cols)
         parts.append(longs.join(F.broadcast(level_zones), overlap).select(*cols, "z"))
     if not parts:

@@ -22,7 +22,8 @@ from zonepulse.operators.cleaning import valid_zones
 def candidate_pairs(zones: DataFrame) -> DataFrame:
     """Pairs (a, b) of valid zone rows with different ids, a < b, whose boxes meet."""
     b = ring_bounds(F.col("polygon"))
-    rows = valid_zones(zones).select(
+    # A zone row repeated exactly is one ring, not two.
+    rows = valid_zones(zones).dropDuplicates(["id_zone", "polygon"]).select(
         "id_zone", "polygon",
         b["minx"].alias("minx"), b["maxx"].alias("maxx"), b["miny"].alias("miny"), b["maxy"].alias("maxy"),
     ).filter(finite(F.col("minx")) & finite(F.col("maxx")) & finite(F.col("miny")) & finite(F.col("maxy")))
