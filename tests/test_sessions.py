@@ -139,3 +139,14 @@ def test_dwell_quantiles_from_visits(spark):
     got = {r.id_zone: r for r in zone_dwell_quantiles(visits).collect()}
     assert (got[7].n_visits, got[7].n_drivers, got[7].total_dwell_seconds, got[7].p50_dwell_seconds) == (3, 2, 180.0, 60.0)
     assert got[8].p99_dwell_seconds == 30.0
+
+
+def test_shift_report_adds_up_shifts(spark):
+    from zonepulse.operators.tracks import driver_shift_report, session_gap_sessions
+
+    rows = [("A", "08:00:00", 1), ("A", "08:05:00", 1), ("A", "09:00:00", 2), ("A", "09:20:00", 2), ("B", "23:50:00", 1)]
+    shifts = session_gap_sessions(zoned(spark, (2024, 3, 4), rows))
+    got = {(r.driver, str(r.day)): r for r in driver_shift_report(shifts).collect()}
+    a = got[("A", "2024-03-04")]
+    assert (a.n_shifts, a.active_seconds, a.n_pings, a.n_sessions) == (2, 1500.0, 4, 3)
+    assert got[("B", "2024-03-04")].n_shifts == 1

@@ -314,3 +314,19 @@ def zone_dwell_quantiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.get("_q", 1).alias("p90_dwell_seconds"),
         F.get("_q", 2).alias("p99_dwell_seconds"),
     )
+
+
+def driver_shift_report(shifts: DataFrame) -> DataFrame:
+    """Per driver and UTC day of shift start: shifts, active time, pings and anchored sessions.
+
+    ``shifts`` is the output of ``session_gap_sessions``; a shift belongs to
+    the day it starts.
+    """
+    return shifts.groupBy("driver", utc_date("shift_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_shifts"),
+        F.sum(seconds_between("shift_end", "shift_start")).alias("active_seconds"),
+        F.sum("n_pings").alias("n_pings"),
+        F.sum("n_anchored").alias("n_sessions"),
+        F.min("shift_start").alias("first_start"),
+        F.max("shift_end").alias("last_end"),
+    )

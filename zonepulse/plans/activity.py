@@ -236,3 +236,8 @@ def ping_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 def zone_dwell_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """How long drivers stay per visit in each zone, for staffing and pricing zones."""
     return tracks.zone_dwell_quantiles(tracks.zone_visits(_located(spark, root)))
+
+
+def driver_shift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily working pattern of each driver: shifts, active time and sessions."""
+    return tracks.driver_shift_report(tracks.session_gap_sessions(zoned_pings(spark, root)))
