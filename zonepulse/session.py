@@ -40,7 +40,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = tempfile.mkdtemp(prefix="zonepulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        try:
+            spark.conf.set("spark.checkpoint.dir", d)
+        except Exception:
+            # Some sessions refuse runtime changes to core settings; the
+            # context's checkpoint folder below is what checkpoint() uses.
+            pass
     spark.sparkContext.setCheckpointDir(d)
     return d
 
