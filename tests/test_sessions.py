@@ -25,8 +25,13 @@ def zoned(spark, day, rows, shuffle=True):
     return spark.createDataFrame(data, SCHEMA)
 
 
+def hms(ts):
+    """UTC clock time of a collected timestamp (returned in the process's local time)."""
+    return ts.astimezone(dt.timezone.utc).strftime("%H:%M:%S")
+
+
 def session_rows(df):
-    return sorted((r.driver, r.session_created_at.strftime("%H:%M:%S"), r.id_zone, r["count"]) for r in df.collect())
+    return sorted((r.driver, hms(r.session_created_at), r.id_zone, r["count"]) for r in df.collect())
 
 
 def test_unit_example_with_tie_and_unsorted_input(spark):
@@ -106,7 +111,7 @@ def leaders(spark, rows):
         "id_zone bigint, driver string, session_created_at timestamp, count int",
     )
     return sorted(
-        (r.id_zone, r.driver, r.session_created_at.strftime("%H:%M:%S"), r["count"])
+        (r.id_zone, r.driver, hms(r.session_created_at), r["count"])
         for r in ranking.top_driver_per_zone(df).collect()
     )
 
