@@ -32,21 +32,22 @@ def build_session(app: str = "zonepulse", master: str | None = None, conf: dict
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the setting is absent, as in a local test session, a fresh folder
-    is made under the system temporary directory and recorded in the session.
+    When the setting is absent, a folder on the default file system serves
+    all executors. Where that is a local disk, only a session in local mode can
+    use it; on a cluster the setting is required.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="zonepulse-ckpt-")
-        try:
-            spark.conf.set("spark.checkpoint.dir", d)
-        except Exception:
-            # Some sessions refuse runtime changes to core settings; the
-            # context's checkpoint folder below is what checkpoint() uses.
-            pass
-    spark.sparkContext.setCheckpointDir(d)
+        files = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+        if files.getUri().getScheme() != "file":
+            d = f"{files.getHomeDirectory()}/.zonepulse/{context.applicationId}"
+        elif context.master.startswith("local") and not context.master.startswith("local-cluster"):
+            d = tempfile.mkdtemp(prefix="zonepulse-ckpt-")
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(d)
     return d
 
 
