@@ -120,12 +120,14 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     groups = materialize(spark, document_groups(docs).where("kept"))
-    keepers = groups.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).agg(F.count("*").alias("_rows"))
-    key = F.sha2(lower_ascii(docs["text"]), 256)
-    found = docs.join(materialize(spark, keepers), docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_sha")))
-    once = found.where("_rows = 1").select(docs["*"])
-    repeated = found.where("_rows > 1").select("_id", "_sha", F.struct(docs["*"]).alias("_row"))
-    return once.unionByName(repeated.groupBy("_id", "_sha").agg(F.first("_row").alias("_row")).select("_row.*"))
+    keepers = materialize(
+        spark, groups.groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha")).agg(F.count("*").alias("rows"))
+    )
+    held = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.sha2(lower_ascii(F.col("doc.text")), 256) == F.col("sha"))
+    found = held.join(keepers, same)
+    repeated = found.where("rows > 1").groupBy("id", "sha").agg(F.first("doc").alias("doc"))
+    return found.where("rows = 1").select("doc.*").unionByName(repeated.select("doc.*"))
 
 
 def exact_dedup_report(spark: SparkSession, root: str) -> DataFrame:

@@ -137,6 +137,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return _with_candidates(docs.select("doc_id", "text"), rules).select("doc.doc_id", named.alias("spans"))
 
 
+def _masked(rule: Rule, mask: str):
+    """A piece of a text with its match masked if it is long enough."""
+    return lambda piece: F.concat(
+        piece["gap"],
+        F.when(F.char_length(piece["value"]) >= rule.least, F.lit(mask)).otherwise(F.coalesce(piece["match"], F.lit(""))),
+    )
+
+
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret replaced by ``mask``; all columns and rows stay.
 
@@ -146,16 +154,7 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str =
     text = F.col("doc.text")
     found = _with_candidates(docs, rules)
     for rule in rules:
-        clean = F.array_join(
-            F.transform(
-                _pieces(text, rule),
-                lambda p, rule=rule: F.concat(
-                    p["gap"],
-                    F.when(F.char_length(p["value"]) >= rule.least, F.lit(mask)).otherwise(F.coalesce(p["match"], F.lit(""))),
-                ),
-            ),
-            "",
-        )
+        clean = F.array_join(F.transform(_pieces(text, rule), _masked(rule, mask)), "")
         changed = F.when(_is_candidate(rule) & text.rlike(rule.pattern), clean).otherwise(text)
         found = found.withColumn("doc", F.col("doc").withField("text", changed))
     if "n_chars" in docs.columns:
