@@ -102,10 +102,7 @@ def fingerprint_components(prints: DataFrame, distance: int = 4) -> DataFrame:
             "fingerprint", F.coalesce("component", "fingerprint").alias("component")
         ),
     )
-    members = known.select("fingerprint", "component", _variants(F.col("fingerprint"), distance)).join(
-        shared.drop("a"), ["place", "rest"], "left_semi"
-    )
-    members = materialize(spark, members)
+    members = known.select("fingerprint", "component", _variants(F.col("fingerprint"), distance))
     left, right = (members.select("place", "rest", F.col("fingerprint").alias(f), F.col("component").alias(c)) for f, c in (("f", "a"), ("g", "b")))
     apart = left.join(
         right,
