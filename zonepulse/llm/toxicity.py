@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,12 +33,13 @@ def word_features(word: bytes) -> list[bytes]:
     return [word + b"$", *(word[:n] + b"*" for n in range(4, min(len(word), 13)))]
 
 
-def feature_sets(texts: pa.Array) -> list[set[tuple[bytes, int]]]:
-    """The features of each text, with 1 to ``MANY`` for how many distinct words have them at least."""
+def feature_sets(texts: pa.Array) -> Iterator[set[tuple[bytes, int]]]:
+    """The features of each text in turn, with 1 to ``MANY`` for how many distinct words have them at least."""
     data, bounds = text_bytes(texts)
     body, at = FOLD[data].tobytes(), bounds.tolist()
-    counts = (Counter(f for w in set(body[i:j].split()) for f in word_features(w)) for i, j in zip(at, at[1:]))
-    return [{(f, n) for f, most in found.items() for n in range(1, min(most, MANY) + 1)} for found in counts]
+    for i, j in zip(at, at[1:]):
+        counts = Counter(f for w in set(body[i:j].split()) for f in word_features(w))
+        yield {(f, n) for f, most in counts.items() for n in range(1, min(most, MANY) + 1)}
 
 
 @dataclass
@@ -122,7 +124,7 @@ def fit_positive_unlabelled(
     return WordModel(float(w[-1]), {name: float(x) for name, x in zip(names, w)})
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 2000, max_unlabelled: int = 6000) -> WordModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 1000, max_unlabelled: int = 6000) -> WordModel:
     """A model from at most ``max_positive`` toxic and ``max_unlabelled`` other texts, none of them held out.
 
     The sample is the texts with the least hash of their doc_id. The share of
@@ -135,8 +137,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 2000,
     ids = lambda n: texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(n)
     positive = pick(texts.join(usable.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(max_positive), "doc_id"), max_positive)
     unlabelled = pick(texts.join(ids(max_unlabelled).distinct(), "doc_id"), max_unlabelled)
-    distinct = lambda column: feature_sets(column.unique()) if len(column) else []
-    return fit_positive_unlabelled(distinct(positive), distinct(unlabelled), min(max(prior, 0.001), 0.9))
+    if not len(positive):
+        return WordModel()
+    positive, unlabelled = positive.unique(), unlabelled.unique()
+    # Features of fewer than three positive texts are never used; leaving them out early keeps memory small.
+    frequent = {f for f, n in Counter(f for found in feature_sets(positive) for f in found).items() if n >= 3}
+    known = lambda texts: [found & frequent for found in feature_sets(texts)]
+    return fit_positive_unlabelled(known(positive), known(unlabelled), min(max(prior, 0.001), 0.9))
 
 
 def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
