@@ -34,33 +34,21 @@ def session_rows(df):
     return sorted((r.driver, hms(r.session_created_at), r.id_zone, r["count"]) for r in df.collect())
 
 
-def test_unit_example_with_tie_and_unsorted_input(spark):
-    day = (2017, 8, 31)
+def test_busiest_zone_per_session_whatever_the_row_order(spark):
     rows = [
-        ("A", "12:11:23", 1), ("A", "12:12:56", 2), ("A", "12:15:45", 1),
-        ("A", "12:25:50", 2), ("A", "12:35:22", 1), ("A", "12:32:00", 1),
-        ("A", "12:41:08", 2), ("B", "12:14:28", 2), ("B", "12:21:09", 1),
+        ("kim", "06:41:00", 30), ("kim", "06:30:00", 10), ("kim", "06:33:00", 30), ("kim", "06:39:59", 10),
+        ("lou", "06:30:00", 10), ("kim", "06:40:00", 10), ("lou", "06:30:30", 20), ("kim", "06:38:00", 30),
     ]
-    got = session_rows(sessions.sessionize(zoned(spark, day, rows)))
-    assert got == [
-        ("A", "12:11:23", 1, 2), ("A", "12:25:50", 1, 2), ("A", "12:41:08", 2, 1), ("B", "12:14:28", 2, 1),
+    assert session_rows(sessions.sessionize(zoned(spark, (2024, 5, 6), rows))) == [
+        ("kim", "06:30:00", 30, 2),  # two pings each in zones 10 and 30: the larger id wins
+        ("kim", "06:40:00", 30, 1),  # exactly ten minutes later a new session starts
+        ("lou", "06:30:00", 20, 1),
     ]
 
 
-def test_documented_example_with_exact_length_and_second_tie(spark):
-    day = (2019, 3, 3)
-    rows = [
-        ("A", "12:11:23", 1), ("A", "12:12:56", 2), ("A", "12:15:45", 1),
-        ("A", "12:25:50", 2), ("A", "12:32:03", 2), ("A", "12:35:22", 1),
-        ("A", "12:41:08", 2), ("A", "12:51:08", 1),
-        ("B", "12:14:28", 2), ("B", "12:21:09", 1),
-        ("C", "13:00:00", 3), ("C", "13:01:00", 3), ("C", "13:02:00", 4), ("C", "13:03:00", 4),
-    ]
-    got = session_rows(sessions.sessionize(zoned(spark, day, rows)))
-    assert got == [
-        ("A", "12:11:23", 1, 2), ("A", "12:25:50", 2, 2), ("A", "12:41:08", 2, 1), ("A", "12:51:08", 1, 1),
-        ("B", "12:14:28", 2, 1), ("C", "13:00:00", 4, 2),
-    ]
+def test_larger_zone_id_needs_as_many_pings(spark):
+    rows = [("mo", f"21:0{m}:00", zone) for m, zone in enumerate((5, 5, 5, 900, 900, -3))]
+    assert session_rows(sessions.sessionize(zoned(spark, (2024, 5, 6), rows))) == [("mo", "21:00:00", 5, 3)]
 
 
 def test_anchor_groups_differ_from_gap_and_tumbling_sessions(spark):
@@ -107,7 +95,7 @@ def test_anchors_match_brute_force(spark, offsets, length_s):
 
 def leaders(spark, rows):
     df = spark.createDataFrame(
-        [(z, d, at((2017, 8, 31), t), c) for z, d, t, c in rows],
+        [(z, d, at((2024, 5, 6), t), c) for z, d, t, c in rows],
         "id_zone bigint, driver string, session_created_at timestamp, count int",
     )
     return sorted(
@@ -117,11 +105,8 @@ def leaders(spark, rows):
 
 
 def test_single_best_session_not_driver_total(spark):
-    rows = [
-        (1, "A", "12:08:15", 2), (1, "B", "12:10:34", 2),
-        (2, "A", "12:28:02", 5), (2, "B", "12:31:51", 4), (2, "B", "12:47:04", 2), (2, "B", "13:00:29", 3),
-    ]
-    assert leaders(spark, rows) == [(1, "B", "12:10:34", 2), (2, "A", "12:28:02", 5)]
+    rows = [(70, "ida", "05:00:00", 6), (70, "jon", "04:00:00", 5), (70, "jon", "05:30:00", 5), (71, "jon", "07:00:00", 1)]
+    assert leaders(spark, rows) == [(70, "ida", "05:00:00", 6), (71, "jon", "07:00:00", 1)]
 
 
 def test_driver_ties_compare_as_strings_then_earliest(spark):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from zonepulse.session import checkpoint_dir
 
-MAX_STEPS = 500
 CHECK_EVERY = 20
 
 
@@ -41,7 +40,7 @@ def zone_hops(spark: SparkSession, moves: DataFrame, zone_ids: DataFrame, source
     visited = _settle(spark, known)
     frontier = visited
     step = 0
-    while frontier.count() > 0 and step < MAX_STEPS:
+    while not frontier.isEmpty():
         step += 1
         reached = frontier.join(edges, frontier["id_zone"] == edges["from_zone"]).select(
             F.col("to_zone").alias("id_zone")
@@ -53,15 +52,15 @@ def zone_hops(spark: SparkSession, moves: DataFrame, zone_ids: DataFrame, source
 
 
 def zone_pagerank(
-    spark: SparkSession, moves: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_steps: int = MAX_STEPS
+    spark: SparkSession, moves: DataFrame, damping: float = 0.85, tol: float = 1e-11
 ) -> DataFrame:
     """PageRank over the weighted zone transition graph; dangling mass spreads evenly.
 
-    Nodes are zones appearing in ``moves``; ranks sum to 1. A zone with no
-    out-edges gets an edge of weight 1/N to every node (at most zones
-    squared rows), so each step is one join and one aggregation with no
-    action; every ``CHECK_EVERY`` steps the ranks are checkpointed and the
-    step's total change is compared with ``tol``.
+    Nodes are zones appearing in ``moves``; ranks sum to 1. Zones without
+    out-edges pass nothing on during the iteration; scaling the settled
+    ranks to sum 1 equals spreading their share evenly at each step. A step is
+    one join and one aggregation with no action; every ``CHECK_EVERY`` steps the
+    ranks are checkpointed and their total change is compared with ``tol``.
     """
     e = moves.select("from_zone", "to_zone", F.col("n_moves").cast("double").alias("w"))
     out_w = e.groupBy("from_zone").agg(F.sum("w").alias("_total"))
@@ -72,18 +71,13 @@ def zone_pagerank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id_zone bigint, rank double")
-    weighted = e.join(out_w, "from_zone").select("from_zone", "to_zone", (F.col("w") / F.col("_total")).alias("p"))
-    dangling = nodes.join(out_w.withColumnRenamed("from_zone", "id_zone"), "id_zone", "left_anti")
-    # The node list is bounded by the zone configuration.
-    ids = [r[0] for r in nodes.collect()]
-    spread = dangling.select(
-        F.col("id_zone").alias("from_zone"), F.explode(F.array(*[F.lit(i) for i in ids])).alias("to_zone")
-    ).select("from_zone", "to_zone", F.lit(1.0 / n).alias("p"))
-    edges = _settle(spark, weighted.unionByName(spread))
+    edges = _settle(
+        spark, e.join(out_w, "from_zone").select("from_zone", "to_zone", (F.col("w") / F.col("_total")).alias("p"))
+    )
     rank = _settle(spark, nodes.select("id_zone", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
-    step = 0
-    while step < max_steps:
+    delta = None
+    while delta is None or delta >= tol:
         old = rank
         for _ in range(CHECK_EVERY):
             flow = rank.join(edges, rank["id_zone"] == edges["from_zone"]).groupBy(
@@ -92,14 +86,12 @@ def zone_pagerank(
             rank = nodes.join(flow, "id_zone", "left").select(
                 "id_zone", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")
             )
-            step += 1
         rank = _settle(spark, rank)
         delta = rank.join(old.withColumnRenamed("rank", "_old"), "id_zone").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old")))
         ).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return rank.select(F.col("id_zone").cast("bigint").alias("id_zone"), "rank")
+    total = rank.agg(F.sum("rank")).first()[0]
+    return rank.select(F.col("id_zone").cast("bigint").alias("id_zone"), (F.col("rank") / total).alias("rank"))
 
 
 def connected_cells(spark: SparkSession, cells: DataFrame) -> DataFrame:
@@ -111,7 +103,8 @@ def connected_cells(spark: SparkSession, cells: DataFrame) -> DataFrame:
     label = F.struct(F.col("cell_lat").alias("a"), F.col("cell_lng").alias("b"))
     cur = _settle(spark, cells.select("cell_lat", "cell_lng", label.alias("label")))
     offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    for _ in range(MAX_STEPS):
+    changed = 1
+    while changed:
         spread = cur.select(F.explode(offsets).alias("o"), "cell_lat", "cell_lng", "label").select(
             (F.col("cell_lat") + F.col("o.di")).alias("cell_lat"),
             (F.col("cell_lng") + F.col("o.dj")).alias("cell_lng"),
@@ -125,8 +118,6 @@ def connected_cells(spark: SparkSession, cells: DataFrame) -> DataFrame:
             F.col("label") != F.col("_old")
         ).count()
         cur = best
-        if changed == 0:
-            break
     return cur.select("cell_lat", "cell_lng", F.col("label.a").alias("comp_lat"), F.col("label.b").alias("comp_lng"))
 
 

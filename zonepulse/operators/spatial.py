@@ -38,9 +38,11 @@ from zonepulse.operators.cleaning import clean_pings, finite_position, valid_zon
 from zonepulse.schemas import PING_SPEC, ZONE_SPEC, require
 
 GLOBAL_LEVEL = -1
-MAX_LEVEL = 40
-# Coordinates beyond this magnitude are never placed in a cell.
-COORD_LIMIT = 1.0e12
+# Cell numbers of coordinates beyond this magnitude would not fit a long. Zones
+# that reach past it lie at the global level, where every ping is tested.
+FARTHEST_CELL = 1.0e12
+# Doublings of a cell that hold any segment.
+MOST_DOUBLINGS = 64
 # Cells are powers of two in degrees, never finer than this.
 FINEST_CELL = 2.0**-20
 
@@ -123,7 +125,9 @@ def build_zone_index(
     """
     extra = list(extra or [])
     rows = _zone_rows(zones, extra)
-    bounded = finite(F.col("minx")) & finite(F.col("maxx")) & finite(F.col("miny")) & finite(F.col("maxy"))
+    bounded = F.lit(True)
+    for side in ("minx", "maxx", "miny", "maxy"):
+        bounded = bounded & finite(F.col(side)) & (F.abs(F.col(side)) < FARTHEST_CELL)
     extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
     # Binary exponent of the extent, computed once in Spark and used both for
     # the set of levels and for each row's level, so the two always agree.
@@ -150,13 +154,13 @@ def build_zone_index(
     shift = b + max(int(math.log2(max(max_axis_cells - 1, 1))), 0) - 1
 
     def level_of(e: int) -> int:
-        return min(MAX_LEVEL, max(0, e - shift))
+        return max(0, e - shift)
 
     levels = sorted({level_of(e) for e in (stats["exponents"] or [])} | ({GLOBAL_LEVEL} if stats["unbounded"] else set()))
     est_bytes = int(stats["bytes"] or 0)
     level = F.when(~F.col("_bounded"), F.lit(GLOBAL_LEVEL)).when(
         F.col("_e").isNull(), F.lit(0)
-    ).otherwise(F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(0), F.col("_e") - shift))).cast("int")
+    ).otherwise(F.greatest(F.lit(0), F.col("_e") - shift)).cast("int")
     leveled = rows.withColumn("level", level).withColumn(
         "_s", F.lit(base_cell) * F.pow(F.lit(2.0), F.col("level").cast("double"))
     )
@@ -195,7 +199,7 @@ def build_zone_index(
 
 
 def _cell_key(c: Column, size: float) -> Column:
-    return F.when(finite(c) & (F.abs(c) < COORD_LIMIT), F.floor(c / F.lit(size)))
+    return F.when(finite(c) & (F.abs(c) < FARTHEST_CELL), F.floor(c / F.lit(size)))
 
 
 def with_candidates(pings: DataFrame, index: ZoneIndex, lat="latitude", lng="longitude") -> DataFrame:
@@ -287,7 +291,7 @@ def zone_index_for(zones: DataFrame) -> ZoneIndex:
     stamp = _source_stamp(zones)
     if not stamp:
         return build_zone_index(vz)
-    key = (id(zones.sparkSession), vz.semanticHash(), stamp)
+    key = (zones.sparkSession.sparkContext.applicationId, vz.semanticHash(), stamp)
     hit = _INDEX_CACHE.get(key)
     if hit is not None:
         return hit
@@ -301,9 +305,16 @@ def zone_index_for(zones: DataFrame) -> ZoneIndex:
 
 
 def _prepare(pings: DataFrame, zones: DataFrame) -> tuple[DataFrame, ZoneIndex]:
-    require(pings, PING_SPEC, "pings")
     require(zones, ZONE_SPEC, "zones")
-    return clean_pings(pings), zone_index_for(zones)
+    return _placed(pings), zone_index_for(zones)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Valid pings; of a table without driver or time, the rows with both coordinates."""
+    if {"driver", "timestamp"} <= set(rows.columns):
+        return clean_pings(rows)
+    require(rows, {c: PING_SPEC[c] for c in ("latitude", "longitude")}, "positions")
+    return rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def _statuses(pings: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -316,14 +327,14 @@ def _inside_ids() -> Column:
 
 def zone_matches(pings: DataFrame, zones: DataFrame, index: ZoneIndex | None = None) -> DataFrame:
     """Every (valid ping row, valid zone row) pair with the ping strictly inside the ring."""
-    p, idx = _prepare(pings, zones) if index is None else (clean_pings(pings), index)
+    p, idx = _prepare(pings, zones) if index is None else (_placed(pings), index)
     st = _statuses(p, idx)
     return st.select(*p.columns, F.explode(F.concat("_inner", _inside_ids())).alias("id_zone"))
 
 
 def boundary_pings(pings: DataFrame, zones: DataFrame, index: ZoneIndex | None = None) -> DataFrame:
     """Every (valid ping row, valid zone row) pair with the ping exactly on the ring."""
-    p, idx = _prepare(pings, zones) if index is None else (clean_pings(pings), index)
+    p, idx = _prepare(pings, zones) if index is None else (_placed(pings), index)
     c = with_candidates(p, idx).filter(F.size("_cands") > 0)
     st = c.select(*p.columns, _status_column().alias("_st"))
     on = F.filter(F.col("_st"), lambda s: s["st"]["on"])
@@ -338,7 +349,7 @@ def assign_zone(pings: DataFrame, zones: DataFrame, index: ZoneIndex | None = No
     With ``boundary=True`` also adds ``on_boundary``: the ping lies on some
     valid zone's ring (which always runs the test on crossing rings).
     """
-    p, idx = _prepare(pings, zones) if index is None else (clean_pings(pings), index)
+    p, idx = _prepare(pings, zones) if index is None else (_placed(pings), index)
     c = with_candidates(p, idx)
     inner_max = F.array_max("_inner")
     if boundary:
@@ -381,19 +392,20 @@ def nearest_zone_for_unzoned(
     unzoned = keep_where(assign_zone(p, vz, idx), F.col("id_zone").isNull()).drop("id_zone")
     # Widen each ring's box so any zone within reach shares a cell with the ping.
     b = ring_bounds(F.col("polygon"))
+    reach = max_distance * (1 + 1e-9) + 1e-12  # rounding may not push a ping out of the box
     grown = vz.select(
         "id_zone",
-        "polygon",
-        (b["minx"] - max_distance).alias("_minx"),
-        (b["maxx"] + max_distance).alias("_maxx"),
-        (b["miny"] - max_distance).alias("_miny"),
-        (b["maxy"] + max_distance).alias("_maxy"),
+        ring_edges(F.col("polygon")).alias("ring_edges"),
+        (b["minx"] - reach).alias("_minx"),
+        (b["maxx"] + reach).alias("_maxx"),
+        (b["miny"] - reach).alias("_miny"),
+        (b["maxy"] + reach).alias("_maxy"),
     )
     box_ring = F.array(
         F.struct(F.col("_miny").alias("lat"), F.col("_minx").alias("lng")),
         F.struct(F.col("_maxy").alias("lat"), F.col("_maxx").alias("lng")),
     )
-    wide = grown.select("id_zone", box_ring.alias("polygon"), ring_edges(F.col("polygon")).alias("ring_edges"))
+    wide = grown.select("id_zone", box_ring.alias("polygon"), "ring_edges")
     widx = build_zone_index(wide, base_cell=idx.base_cell, max_axis_cells=4, extra=["ring_edges"], classify=False)
     px, py = F.col("longitude"), F.col("latitude")
 
@@ -435,29 +447,31 @@ def unzoned_ping_cells(pings: DataFrame, zones: DataFrame, cell: float = 0.01) -
 
 
 
-def _segment_cells(x0: Column, y0: Column, x1: Column, y1: Column, size: float, limit: int) -> Column:
-    """Cells ``struct<cx, cy>`` of a segment's box at cell ``size``; null when it spans more than ``limit`` per axis."""
-    cx0, cx1 = F.floor(F.least(x0, x1) / size), F.floor(F.greatest(x0, x1) / size)
-    cy0, cy1 = F.floor(F.least(y0, y1) / size), F.floor(F.greatest(y0, y1) / size)
-    small = (cx1 - cx0 < limit) & (cy1 - cy0 < limit)
-    cells = F.flatten(
-        F.transform(F.sequence(cx0, cx1), lambda cx: F.transform(F.sequence(cy0, cy1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))))
-    )
-    return F.when(small, cells)
+def _doubled_cell(x: Column, size: float, doublings: Column) -> Column:
+    """Cell number of a coordinate on the grid of ``size`` times 2^``doublings``; the last grid has two cells."""
+    far = F.when(doublings == MOST_DOUBLINGS, F.lit(0.5)).otherwise(F.lit(2.0**62))
+    return F.floor(F.greatest(-far, F.least(far, x / (F.lit(size) * F.pow(F.lit(2.0), doublings)))))
+
+
+def _doubled_cells(x0: Column, x1: Column, y0: Column, y1: Column, size: float, doublings: Column) -> Column:
+    """Cells ``struct<cx, cy>`` that a box touches on such a grid."""
+    xs = F.sequence(_doubled_cell(x0, size, doublings), _doubled_cell(x1, size, doublings))
+    ys = F.sequence(_doubled_cell(y0, size, doublings), _doubled_cell(y1, size, doublings))
+    return F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
 
 
 def segment_zone_edges(
-    segments: DataFrame, zones: DataFrame, x0="x0", y0="y0", x1="x1", y1="y1", axis_limit: int = 8
+    segments: DataFrame, zones: DataFrame, x0="x0", y0="y0", x1="x1", y1="y1"
 ) -> DataFrame:
     """Every (segment, valid zone row, edge) whose closed segments share a point.
 
     Adds ``id_zone``, ``edge_index`` and ``kind`` ('cross' or 'touch').
-    Segments meet zones through the zone grid: a segment spanning at most
-    ``axis_limit`` cells per axis at a zone's level is equi-joined on those
-    cells, keeping each (segment, zone) pair only in the cell holding the low
-    corner of the two boxes' overlap, so no pair is seen twice. Longer
-    segments (GPS jumps) are few; they are joined to the zone boxes, a table
-    bounded by the zone configuration, with a box-overlap condition.
+    Segments meet zones through the zone grid: each segment is placed on the
+    grid whose cells have been doubled until it spans at most two per axis, and
+    zones are placed on all of these grids, so every segment, GPS jumps included,
+    finds its zones by an equality join on cells. A (segment, zone) pair counts
+    only in the cell holding the low corner of the two boxes' overlap, so none
+    is seen twice.
     """
     from zonepulse.functions.geometry import segment_contact
 
@@ -481,23 +495,23 @@ def segment_zone_edges(
             parts.append(keyed.join(cells, cond & overlap).select(*cols, "z"))
             continue
         size = idx.cell_size(k)
-        keyed_all = seg.select(*cols, _segment_cells(sx0, sy0, sx1, sy1, size, axis_limit).alias("_cells"))
-        keyed = keyed_all.filter(F.col("_cells").isNotNull()).select(*cols, F.explode("_cells").alias("_k")).select(
-            *cols, F.col("_k.cx").alias("_kx"), F.col("_k.cy").alias("_ky")
+        extent = F.greatest(hi_x - lo_x, hi_y - lo_y) / size
+        doublings = F.when(extent > 1, F.least(F.lit(MOST_DOUBLINGS), F.ceil(F.log2(extent)).cast("int"))).otherwise(F.lit(0))
+        keyed = seg.select(*cols, doublings.alias("_d")).select(
+            *cols, "_d", F.explode(_doubled_cells(lo_x, hi_x, lo_y, hi_y, size, F.col("_d"))).alias("_k")
         )
-        ref_x = F.floor(F.greatest(lo_x, F.col("z.minx")) / size)
-        ref_y = F.floor(F.greatest(lo_y, F.col("z.miny")) / size)
-        cond = (F.col("_kx") == F.col("cx")) & (F.col("_ky") == F.col("cy")) & (ref_x == F.col("cx")) & (ref_y == F.col("cy"))
-        parts.append(keyed.join(cells, cond & overlap).select(*cols, "z"))
-        # Long segments meet this level's zone rows by box overlap; those rows
-        # are bounded by the zone configuration.
-        # Each zone row once: from the cell holding its box's low corner, so
-        # repeated zone rows stay repeated.
-        level_zones = level_cells.select("cx", "cy", F.explode("cands").alias("z")).filter(
+        # Each zone row once, from the cell holding its box's low corner, so repeated zone rows stay repeated.
+        z = level_cells.select("cx", "cy", F.explode("cands").alias("z")).filter(
             (F.floor(F.col("z.minx") / size) == F.col("cx")) & (F.floor(F.col("z.miny") / size) == F.col("cy"))
-        ).select("z")
-        longs = keyed_all.filter(F.col("_cells").isNull()).select(*cols)
-        parts.append(longs.join(F.broadcast(level_zones), overlap).select(*cols, "z"))
+        ).select("z", F.explode(F.sequence(F.lit(0), F.lit(MOST_DOUBLINGS))).alias("_zd"))
+        box = [F.col(f"z.{c}") for c in ("minx", "maxx", "miny", "maxy")]
+        placed = z.select("z", "_zd", F.explode(_doubled_cells(*box, size, F.col("_zd"))).alias("_zk"))
+        low = F.struct(
+            _doubled_cell(F.greatest(lo_x, F.col("z.minx")), size, F.col("_d")).alias("cx"),
+            _doubled_cell(F.greatest(lo_y, F.col("z.miny")), size, F.col("_d")).alias("cy"),
+        )
+        same = (F.col("_d") == F.col("_zd")) & (F.col("_k.cx") == F.col("_zk.cx")) & (F.col("_k.cy") == F.col("_zk.cy"))
+        parts.append(keyed.join(placed, same & overlap & (low == F.col("_k"))).select(*cols, "z"))
     if not parts:
         return segments.limit(0).select(*cols, F.lit(None).cast("bigint").alias("id_zone"), F.lit(None).cast("int").alias("edge_index"), F.lit(None).cast("string").alias("kind"))
     pairs = parts[0]

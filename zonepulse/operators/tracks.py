@@ -124,7 +124,7 @@ def driver_daily_distance(pings: DataFrame, max_gap=dt.timedelta(minutes=10), ma
     ).groupBy("driver", utc_date("to_ts").alias("day")).agg(
         F.sum("distance_km").alias("distance_km"), F.count(F.lit(1)).alias("n_legs")
     )
-    days = _fixes(pings, True).select("driver", utc_date("timestamp").alias("day")).distinct()
+    days = clean_pings(pings).select("driver", utc_date("timestamp").alias("day")).distinct()
     return days.join(legs, ["driver", "day"], "left").select(
         "driver",
         "day",

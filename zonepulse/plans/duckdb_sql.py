@@ -274,7 +274,7 @@ FROM pd WHERE (secs > 0 AND distance_km / (secs / 3600.0) > 200) OR (secs = 0 AN
 DRIVER_DAILY_DISTANCE = _FIX_PAIRS + f""",
 legs AS (SELECT driver, {_utc_day('to_ts')} AS day, sum(distance_km) AS d, count(*) AS n FROM pd
          WHERE secs > 0 AND secs <= 600 AND distance_km / (secs / 3600.0) <= 200 GROUP BY 1, 2),
-days AS (SELECT DISTINCT driver, {_utc_day('"timestamp"')} AS day FROM fx)
+days AS (SELECT DISTINCT driver, {_utc_day('"timestamp"')} AS day FROM vp)
 SELECT days.driver, days.day, coalesce(legs.d, 0.0) AS distance_km, coalesce(legs.n, 0) AS n_legs
 FROM days LEFT JOIN legs USING (driver, day)"""
 
