@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,63 +28,58 @@ MANY = 3
 
 def word_features(word: bytes) -> list[bytes]:
     """A word itself, and the beginnings it may share with related words."""
-    return [word + b"$", *(word[:n] + b"*" for n in range(4, min(len(word), 13)))]
+    return [word + b"$", *(word[:n] + b"*" for n in range(4, min(len(word), 9), 2))]
 
 
-def feature_sets(texts: pa.Array) -> Iterator[set[tuple[bytes, int]]]:
-    """The features of each text in turn, with 1 to ``MANY`` for how many distinct words have them at least."""
+def count_features(texts: pa.Array, names: dict[bytes, int] | None = None) -> tuple[dict[bytes, int], np.ndarray, np.ndarray, np.ndarray]:
+    """How many distinct words of each text have each feature, up to ``MANY``.
+
+    Returns the numbers of the features, and the text, feature and count of each
+    pair that occurs. Only features in ``names`` count, where given. Each
+    distinct word of the batch is looked up once.
+    """
     data, bounds = text_bytes(texts)
-    body, at = FOLD[data].tobytes(), bounds.tolist()
-    for i, j in zip(at, at[1:]):
-        counts = Counter(f for w in set(body[i:j].split()) for f in word_features(w))
-        yield {(f, n) for f, most in counts.items() for n in range(1, min(most, MANY) + 1)}
+    words = split_words(binary_array(FOLD[data], bounds))
+    distinct = byte_strings(words.distinct)
+    if names is None:
+        names = {}
+        found = [[names.setdefault(f, len(names)) for f in word_features(w)] for w in distinct]
+    else:
+        beginnings = {f[:4] for f in names}
+        found = [
+            [names[f] for f in word_features(w) if f in names] if len(w) < 4 or w[:4] in beginnings else [] for w in distinct
+        ]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    telling = (sizes > 0)[words.codes]
+    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))[telling]
+    text, word = np.divmod(np.unique(text * max(1, len(found)) + words.codes[telling]), max(1, len(found)))
+    flat = np.fromiter((i for f in found for i in f), np.int64, sizes.sum())
+    feature, cuts = spread(flat, np.concatenate([[0], np.cumsum(sizes)]), word)
+    pairs, counts = np.unique(np.repeat(text, np.diff(cuts)) * (len(names) + 1) + feature, return_counts=True)
+    text, feature = np.divmod(pairs, len(names) + 1)
+    return names, text, feature, np.minimum(counts, MANY)
 
 
 @dataclass
 class WordModel:
-    """A logistic score of which known words and word beginnings a text has."""
+    """A logistic score of which known features a text has, and how many of its words have them at least."""
 
     bias: float = -20.0
     weights: dict[tuple[bytes, int], float] = field(default_factory=dict)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """One score from 0 to 1 per text. Each distinct word of the batch is looked up once."""
-        data, bounds = text_bytes(texts)
-        words = split_words(binary_array(FOLD[data], bounds))
+        """One score from 0 to 1 per text."""
         names = {f: i for i, f in enumerate(dict.fromkeys(f for f, _ in self.weights))}
         values = np.zeros((len(names) + 1, MANY + 1))
         for (name, n), weight in self.weights.items():
             values[names[name], n:] += weight
-        beginnings = {f[:4] for f in names}
-        found = [
-            [names[f] for f in word_features(w) if f in names] if len(w) < 4 or w[:4] in beginnings else []
-            for w in byte_strings(words.distinct)
-        ]
-        telling = np.array([bool(f) for f in found], bool)[words.codes] if found else np.zeros(0, bool)
-        text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))[telling]
-        text, word = np.divmod(np.unique(text * max(1, len(found)) + words.codes[telling]), max(1, len(found)))
-        known, cuts = spread(np.array([i for f in found for i in f], np.int64), np.cumsum([0, *map(len, found)]), word)
-        pairs, counts = np.unique(np.repeat(text, np.diff(cuts)) * len(values) + known, return_counts=True)
-        text, feature = np.divmod(pairs, len(values))
-        sums = np.bincount(text, values[feature, np.minimum(counts, MANY)], len(texts))
+        _, text, feature, counts = count_features(texts, names)
+        sums = np.bincount(text, values[feature, counts], len(texts))
         return 1 / (1 + np.exp(-np.clip(self.bias + sums, -30, 30)))
 
 
-def informative_features(positive: list[set], unlabelled: list[set], most: int) -> list[tuple[bytes, int]]:
-    """Features clearly more frequent in positive texts than in unlabelled ones (4 standard errors, 3 texts)."""
-    ours, theirs = Counter(f for t in positive for f in t), Counter(f for t in unlabelled for f in t)
-    n, m = len(positive), len(unlabelled)
-    found = []
-    for name, count in ours.items():
-        pooled = (count + theirs[name]) / (n + m)
-        error = np.sqrt(max(pooled * (1 - pooled), 1e-12) * (1 / n + 1 / m))
-        if count >= 3 and (z := (count / n - theirs[name] / m) / error) > 4:
-            found.append((-z, name))
-    return [name for _, name in sorted(found)[:most]]
-
-
 def fit_positive_unlabelled(
-    positive: list[set], unlabelled: list[set], prior: float, most_features: int = 1000, steps: int = 600
+    positive: pa.Array, unlabelled: pa.Array, prior: float, most_features: int = 300, steps: int = 500
 ) -> WordModel:
     """Train by the non-negative positive-unlabelled risk, with the sigmoid loss.
 
@@ -94,20 +87,35 @@ def fit_positive_unlabelled(
     among them, so their part, ``prior`` times the same risk over the known
     positives, is taken off. Where that leaves less than zero the model has begun to
     learn single unlabelled texts by heart, and the step goes the other way.
+
+    Features are those clearly more frequent in positive texts than in unlabelled
+    ones: by 4 standard errors, and in 3 texts or more.
     """
-    if not positive or not unlabelled:
+    n, m = len(positive), len(unlabelled)
+    if not n or not m:
         return WordModel()
-    names = informative_features(positive, unlabelled, most_features)
-    column = {f: i for i, f in enumerate(names)}
-
-    def table(texts):
-        x = np.zeros((len(texts), len(names) + 1), np.float32)
-        x[:, -1] = 1
-        for row, text in enumerate(texts):
-            x[row, [column[f] for f in text & column.keys()]] = 1
-        return x
-
-    p, u = table(positive), table(unlabelled)
+    numbers, text, feature, counts = count_features(pa.concat_arrays([positive, unlabelled]))
+    found = []
+    for least in range(1, MANY + 1):
+        has = counts >= least
+        ours = np.bincount(feature[has & (text < n)], minlength=len(numbers))
+        theirs = np.bincount(feature[has & (text >= n)], minlength=len(numbers))
+        pooled = (ours + theirs) / (n + m)
+        error = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-12) * (1 / n + 1 / m))
+        z = (ours / n - theirs / m) / error
+        found += [(-z[i], i, least) for i in np.flatnonzero((ours >= 3) & (z > 4)).tolist()]
+    chosen = sorted(found)[:most_features]
+    x = np.zeros((n + m, len(chosen) + 1), np.float32)
+    x[:, -1] = 1
+    order = np.argsort(feature, kind="stable")
+    ends = np.searchsorted(feature[order], np.arange(len(numbers) + 1))
+    for column, (_, i, least) in enumerate(chosen):
+        own = order[ends[i] : ends[i + 1]]
+        x[text[own[counts[own] >= least]], column] = 1
+    spelled = {i: name for name, i in numbers.items()} if chosen else {}
+    names = [(spelled[i], least) for _, i, least in chosen]
+
+    p, u = x[:n], x[n:]
     w = np.zeros(len(names) + 1, np.float32)
     w[-1] = -1
     mean, square = np.zeros_like(w), np.zeros_like(w)
@@ -124,7 +132,7 @@ def fit_positive_unlabelled(
     return WordModel(float(w[-1]), {name: float(x) for name, x in zip(names, w)})
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 1000, max_unlabelled: int = 6000) -> WordModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 1000, max_unlabelled: int = 3000) -> WordModel:
     """A model from at most ``max_positive`` toxic and ``max_unlabelled`` other texts, none of them held out.
 
     The sample is the texts with the least hash of their doc_id. The share of
@@ -137,13 +145,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 1000,
     ids = lambda n: texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(n)
     positive = pick(texts.join(usable.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(max_positive), "doc_id"), max_positive)
     unlabelled = pick(texts.join(ids(max_unlabelled).distinct(), "doc_id"), max_unlabelled)
-    if not len(positive):
-        return WordModel()
-    positive, unlabelled = positive.unique(), unlabelled.unique()
-    # Features of fewer than three positive texts are never used; leaving them out early keeps memory small.
-    frequent = {f for f, n in Counter(f for found in feature_sets(positive) for f in found).items() if n >= 3}
-    known = lambda texts: [found & frequent for found in feature_sets(texts)]
-    return fit_positive_unlabelled(known(positive), known(unlabelled), min(max(prior, 0.001), 0.9))
+    return fit_positive_unlabelled(positive.unique(), unlabelled.unique(), min(max(prior, 0.001), 0.9))
 
 
 def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
