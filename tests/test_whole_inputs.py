@@ -33,9 +33,9 @@ def test_nearest_zone_matches_all_distances(spark, data_dir):
     want = {}
     for y, x in {tuple(r) for r in placed.collect()}:  # every distinct position
         if math.isfinite(x) and math.isfinite(y):
-            d, own = min((min(edge_distance(x, y, a, b) for a, b in zip(p, p[1:])), -i) for i, p in rings)
-            if d <= 0.018:
-                want[y, x] = (-own, d)
+            distances = [(min(edge_distance(x, y, a, b) for a, b in zip(p, p[1:])), i) for i, p in rings]
+            if (least := min(distances)[0]) <= 0.018:
+                want[y, x] = (max(i for d, i in distances if d <= least + 1e-12), least)
     got = spatial.nearest_zone_for_unzoned(pings, zones).collect()
     assert {(r.latitude, r.longitude) for r in got} == set(want) and len(want) > 50
     for r in got:
