@@ -67,3 +67,26 @@ def assert_same_rows(df, root: str, sql: str, digits: int = 10) -> None:
             f"{sum(got.values())} rows vs {sum(want.values())} expected; "
             f"unexpected {extra}; missing {missing}"
         )
+
+
+def _nodes(plan):
+    """Every node of an executed plan that did its own work; reused results are not entered."""
+    name = plan.getClass().getSimpleName()
+    yield name, plan
+    if name == "AdaptiveSparkPlanExec":
+        yield from _nodes(plan.executedPlan())
+    elif name.endswith("QueryStageExec"):
+        yield from _nodes(plan.plan())
+    elif name != "ReusedExchangeExec":
+        children = plan.children()
+        for i in range(children.size()):
+            yield from _nodes(children.apply(i))
+
+
+def scans_of(df, table: str) -> int:
+    """How often running ``df`` reads the Parquet table ``table``."""
+    df.collect()
+    return sum(
+        name == "FileSourceScanExec" and f"{table}.parquet" in node.toString()
+        for name, node in _nodes(df._jdf.queryExecution().executedPlan())
+    )

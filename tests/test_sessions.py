@@ -93,6 +93,32 @@ def test_anchors_match_brute_force(spark, offsets, length_s):
         assert have == want
 
 
+def test_track_without_pauses(spark):
+    """One driver with a ping every 7 seconds for two days, split into hourly pieces."""
+    length = 600_000_000
+    start = 1_709_500_000_000_000
+    times = [start + i * 7_000_000 + (i * i % 5) * 1_000_000 for i in range(24_000)]
+    df = spark.range(24_000).select(
+        F.lit("busy").alias("driver"),
+        F.timestamp_micros(F.lit(start) + F.col("id") * 7_000_000 + F.col("id") * F.col("id") % 5 * 1_000_000).alias("timestamp"),
+    )
+    got = sessions.assign_sessions(df, length, bucket=dt.timedelta(hours=1))
+    rows = got.select(F.unix_micros("timestamp"), F.unix_micros("session_created_at")).collect()
+    assert sorted(tuple(r) for r in rows) == sorted(zip(times, brute_force_anchors(times, length)))
+
+
+@pytest.mark.parametrize("length_s, bucket_s", [(900, 60), (60, 3600), (600, 600), (7, 100_000)])
+def test_pieces_do_not_change_sessions(spark, length_s, bucket_s):
+    rng = random.Random(length_s)
+    times = [rng.randrange(20_000) * 1_000_000 for _ in range(700)]
+    df = spark.createDataFrame([("d", t) for t in times], "driver string, t bigint").select(
+        "driver", F.timestamp_micros("t").alias("timestamp")
+    )
+    got = sessions.assign_sessions(df, length_s * 1_000_000, bucket=bucket_s * 1_000_000)
+    have = sorted(tuple(r) for r in got.select(F.unix_micros("timestamp"), F.unix_micros("session_created_at")).collect())
+    assert have == sorted(zip(times, brute_force_anchors(times, length_s * 1_000_000)))
+
+
 def leaders(spark, rows):
     df = spark.createDataFrame(
         [(z, d, at((2024, 5, 6), t), c) for z, d, t, c in rows],

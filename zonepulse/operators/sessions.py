@@ -6,29 +6,31 @@ Per driver in time order the first ping is an anchor; pings in
 no window frame expresses this (``session_window`` and ``window`` both give
 other groups).
 
-How it scales: a gap of at least ``L`` between consecutive pings always
-starts a new anchor, so the track splits there into independent pieces.
-A per-(driver, hour) min/max summary, which partial aggregation keeps tiny,
-finds such gaps between buckets; a window over that summary (bounded by the
-number of hours, not by the number of pings) numbers the pieces. Pings are
-then hash-distributed by ``(driver, piece)``, so a driver holding a third of
-all rows still spreads over many tasks, sorted within partitions (which
-spills), and scanned by an Arrow batch scan with constant state that jumps
-from anchor to anchor with a binary search.
+How it scales: pings are hash-distributed once by ``(driver, bucket)``, a bucket
+being a few hours, so a driver who never pauses, even one holding a third of
+all rows, spreads over many tasks. What a bucket does to the chain of anchors
+is a small table, because the previous anchor ends less than ``L`` into the
+bucket: for each ping in that stretch as the bucket's first anchor, when the
+bucket's last session ends. Following those tables from bucket to bucket gives
+the end of the session that reaches into each bucket, and with it every bucket
+is labelled on its own. Both passes over the pings read the same shuffled rows,
+which Spark computes once, and scan them in sorted Arrow batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonepulse.functions.timecols import MICROS_PER_HOUR, micros
+from zonepulse.functions.timecols import micros
 from zonepulse.schemas import SESSION_SPEC, TIMESTAMPS, require
 
 DEFAULT_LENGTH = dt.timedelta(minutes=10)
+# Microseconds before any timestamp: no session reaches into a driver's first bucket.
+NO_SESSION = -(2**62)
 
 
 def to_micros(length) -> int:
@@ -38,44 +40,132 @@ def to_micros(length) -> int:
     return int(length)
 
 
+def _group_bounds(rb):
+    """Start and end row of each run of equal (driver, _bucket) in a sorted batch."""
+    import numpy as np
+    import pyarrow.compute as pc
+
+    n = rb.num_rows
+    bucket = rb.column("_bucket").to_numpy(zero_copy_only=False)
+    driver = rb.column("driver")
+    same = pc.equal(driver.slice(1), driver.slice(0, n - 1)).to_numpy(zero_copy_only=False).astype(bool)
+    starts = np.flatnonzero(np.concatenate(([True], ~(same & (bucket[1:] == bucket[:-1]))))).tolist()
+    return [((driver[s].as_py(), int(bucket[s])), s, e) for s, e in zip(starts, starts[1:] + [n])]
+
+
+def _exit_scan(length_us: int, bucket_us: int):
+    """Arrow scan over rows sorted by (driver, _bucket, _t): one row per possible first anchor.
+
+    ``_first`` is the anchor and ``_end`` the end of the bucket's last session if the
+    chain enters there. Neighbours with the same end share the later one's row.
+    """
+
+    def scan(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        key, first, anchor, entering = None, None, None, False
+
+        def finished():
+            end = anchor + length_us
+            keep = np.append(end[1:] != end[:-1], True)
+            n = int(keep.sum())
+            return pa.RecordBatch.from_arrays(
+                [pa.array([key[0]] * n, pa.string()), pa.array(np.full(n, key[1])), pa.array(first[keep]), pa.array(end[keep])],
+                names=["driver", "_bucket", "_first", "_end"],
+            )
+
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            times = rb.column("_t").to_numpy(zero_copy_only=False)
+            done = []
+            for k, s, e in _group_bounds(rb):
+                t = times[s:e]
+                if k != key:
+                    if key is not None:
+                        done.append(finished())
+                    key, entering = k, True
+                    first = anchor = np.empty(0, np.int64)
+                if entering:
+                    # The session before ends less than L into the bucket, so the first
+                    # anchor lies there or is the first ping after that stretch.
+                    stop = int(np.searchsorted(t, k[1] * bucket_us + length_us, "left"))
+                    entering = stop == len(t)
+                    fresh = np.unique(t[: stop + 1])
+                    if len(first):
+                        fresh = fresh[fresh > first[-1]]
+                    first, anchor = np.append(first, fresh), np.append(anchor, fresh)
+                while True:
+                    following = np.searchsorted(t, anchor + length_us, "left")
+                    due = following < len(t)
+                    if not due.any():
+                        break
+                    anchor[due] = t[following[due]]
+            if done:
+                yield from pa.Table.from_batches(done).combine_chunks().to_batches()
+        if key is not None:
+            yield finished()
+
+    return scan
+
+
+def _chain_scan(batches):
+    """Arrow scan over exits sorted by (driver, _bucket, _first): ``_until`` per bucket.
+
+    That is when the session reaching into the bucket ends; ``NO_SESSION`` in a
+    driver's first bucket.
+    """
+    import pyarrow as pa
+
+    key, until, entered = None, NO_SESSION, False
+    for rb in batches:
+        if rb.num_rows == 0:
+            continue
+        first = rb.column("_first").to_numpy(zero_copy_only=False)
+        end = rb.column("_end").to_numpy(zero_copy_only=False)
+        rows = []
+        for k, s, e in _group_bounds(rb):
+            if k != key:
+                if key is None or k[0] != key[0]:
+                    until = NO_SESSION
+                key, entered = k, False
+                rows.append((*k, until))
+            if not entered:
+                at = s + int(first[s:e].searchsorted(until, "left"))
+                if at < e:
+                    until, entered = int(end[at]), True
+        drivers, buckets, untils = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(drivers, pa.string()), pa.array(buckets, pa.int64()), pa.array(untils, pa.int64())],
+            names=["driver", "_bucket", "_until"],
+        )
+
+
 def _anchor_scan(length_us: int):
-    """Arrow scan over rows sorted by (driver, _piece, _t) adding ``_anchor``."""
+    """Arrow scan over rows sorted by (driver, _bucket, _t) adding ``_anchor``."""
 
     def scan(batches):
         import numpy as np
         import pyarrow as pa
-        import pyarrow.compute as pc
 
-        key = None
-        anchor = 0
+        key, anchor = None, 0
         for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                yield rb.append_column("_anchor", pa.array([], pa.int64()))
+            if rb.num_rows == 0:
                 continue
-            t = rb.column("_t").to_numpy(zero_copy_only=False)
-            piece = rb.column("_piece").to_numpy(zero_copy_only=False)
-            drv = rb.column("driver")
-            change = np.ones(n, dtype=bool)
-            if n > 1:
-                same = pc.equal(drv.slice(1), drv.slice(0, n - 1)).to_numpy(zero_copy_only=False)
-                change[1:] = ~(same.astype(bool) & (piece[1:] == piece[:-1]))
-            starts = np.flatnonzero(change).tolist()
-            ends = starts[1:] + [n]
-            out = np.empty(n, dtype=np.int64)
-            for s, e in zip(starts, ends):
-                k = (drv[s].as_py(), int(piece[s]))
+            times = rb.column("_t").to_numpy(zero_copy_only=False)
+            until = rb.column("_until")
+            out = np.empty(rb.num_rows, dtype=np.int64)
+            for k, s, e in _group_bounds(rb):
+                if k != key:
+                    key, anchor = k, until[s].as_py() - length_us
                 i = s
-                if k == key:
-                    j = s + int(np.searchsorted(t[s:e], anchor + length_us, "left"))
-                    out[s:j] = anchor
-                    i = j
                 while i < e:
-                    anchor = int(t[i])
-                    j = i + int(np.searchsorted(t[i:e], anchor + length_us, "left"))
+                    j = i + int(np.searchsorted(times[i:e], anchor + length_us, "left"))
                     out[i:j] = anchor
+                    if j < e:
+                        anchor = int(times[j])
                     i = j
-                key = k
             yield rb.append_column("_anchor", pa.array(out, pa.int64()))
 
     return scan
@@ -84,14 +174,16 @@ def _anchor_scan(length_us: int):
 def assign_sessions(
     df: DataFrame,
     length=DEFAULT_LENGTH,
-    bucket=dt.timedelta(hours=1),
+    bucket=dt.timedelta(hours=6),
 ) -> DataFrame:
     """Add ``session_created_at``, the anchor of each row's fixed-length session.
 
     ``df`` needs ``driver`` and ``timestamp``; all other columns pass through
-    unchanged. ``length`` is a timedelta or microseconds: negative raises and
+    unchanged. Rows without a driver or a timestamp belong to no session and are
+    left out. ``length`` is a timedelta or microseconds: negative raises and
     zero gives one session per distinct timestamp. Elapsed time is used, with
-    no calendar or daylight effects.
+    no calendar or daylight effects. ``bucket`` is how much of a driver's track
+    one task scans at a time; it doesn't change the result.
     """
     require(df, {"driver": (T.StringType,), "timestamp": TIMESTAMPS}, "assign_sessions")
     length_us = to_micros(length)
@@ -99,32 +191,29 @@ def assign_sessions(
         raise ValueError(f"assign_sessions: negative session length {length!r}")
     cols = df.columns
     ts_type = df.schema["timestamp"].dataType
+    present = df.filter(F.col("driver").isNotNull() & F.col("timestamp").isNotNull())
     if length_us == 0:
-        return df.withColumn("session_created_at", F.col("timestamp"))
+        return present.withColumn("session_created_at", F.col("timestamp"))
     bucket_us = max(to_micros(bucket), 1)
-    base = df.withColumn("_t", micros("timestamp")).withColumn("_h", F.floor(F.col("_t") / bucket_us))
-    w = Window.partitionBy("driver").orderBy("_h")
-    prev_max = F.lag("_mx").over(w)
-    summary = (
-        base.groupBy("driver", "_h")
-        .agg(F.min("_t").alias("_mn"), F.max("_t").alias("_mx"))
-        .withColumn("_cut", F.when(prev_max.isNull() | (F.col("_mn") - prev_max >= length_us), F.col("_h")))
-        .select(
-            "driver",
-            "_h",
-            F.last("_cut", ignorenulls=True)
-            .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            .alias("_piece"),
-        )
+    # Both passes take every column of these rows, so Spark shuffles them once.
+    # A skewed partition of an explicit repartition is never split by the join
+    # below, which keeps each bucket whole.
+    spread = (
+        present.withColumn("_t", micros("timestamp"))
+        .withColumn("_bucket", F.floor(F.col("_t") / bucket_us))
+        .repartition("driver", "_bucket")
+    )
+    exits = spread.sortWithinPartitions("driver", "_bucket", "_t").mapInArrow(
+        _exit_scan(length_us, bucket_us), "driver string, _bucket bigint, _first bigint, _end bigint"
     )
-    pieces = (
-        base.join(summary, ["driver", "_h"])
-        .repartition("driver", "_piece")
-        .sortWithinPartitions("driver", "_piece", "_t")
+    reaching = (
+        exits.repartition("driver")
+        .sortWithinPartitions("driver", "_bucket", "_first")
+        .mapInArrow(_chain_scan, "driver string, _bucket bigint, _until bigint")
     )
-    schema = T.StructType(pieces.schema.fields + [T.StructField("_anchor", T.LongType())])
-    scanned = pieces.mapInArrow(_anchor_scan(length_us), schema)
-    return scanned.select(
+    tracks = spread.join(reaching, ["driver", "_bucket"], "left").sortWithinPartitions("driver", "_bucket", "_t")
+    schema = T.StructType(tracks.schema.fields + [T.StructField("_anchor", T.LongType())])
+    return tracks.mapInArrow(_anchor_scan(length_us), schema).select(
         *cols, F.timestamp_micros("_anchor").cast(ts_type).alias("session_created_at")
     )
 

@@ -36,6 +36,7 @@ from zonepulse.functions.rows import keep_where
 from zonepulse.functions.timecols import micros
 from zonepulse.operators.cleaning import clean_pings, finite_position, valid_zones
 from zonepulse.schemas import PING_SPEC, ZONE_SPEC, require
+from zonepulse.session import materialize
 
 GLOBAL_LEVEL = -1
 # Cell numbers of coordinates beyond this magnitude would not fit a long. Zones
@@ -261,8 +262,9 @@ def _status_column(lat="latitude", lng="longitude") -> Column:
     return F.transform(F.col("_cands"), status)
 
 
-_INDEX_CACHE: dict = {}
-_INDEX_CACHE_SIZE = 4
+# (application id, file stamps, valid zones, index) of the last zone tables looked up.
+_RECENT_INDEXES: list[tuple] = []
+_RECENT_INDEX_COUNT = 4
 
 
 def _source_stamp(df: DataFrame) -> tuple:
@@ -283,24 +285,24 @@ def _source_stamp(df: DataFrame) -> tuple:
 def zone_index_for(zones: DataFrame) -> ZoneIndex:
     """The grid index of the valid rows of ``zones``, reused within the session.
 
-    The key is the zone plan's semantic hash together with the sizes and
-    modification times of its input files, so a changed zone table is
-    indexed again; plans that read no files are always indexed afresh.
+    An index serves again for the same zone plan over files of the same sizes and
+    modification times, so a changed zone table is indexed again; plans that
+    read no files are always indexed afresh. The cells are checkpointed: a stored
+    table survives lost executors, and Spark recognises two lookups in one
+    query as the same work, which it doesn't for cached tables.
     """
     vz = valid_zones(zones)
     stamp = _source_stamp(zones)
-    if not stamp:
-        return build_zone_index(vz)
-    key = (zones.sparkSession.sparkContext.applicationId, vz.semanticHash(), stamp)
-    hit = _INDEX_CACHE.get(key)
-    if hit is not None:
-        return hit
+    spark = zones.sparkSession
+    app = spark.sparkContext.applicationId
+    for known_app, known_stamp, known, index in _RECENT_INDEXES:
+        if stamp and (known_app, known_stamp) == (app, stamp) and known.sameSemantics(vz):
+            return index
     idx = build_zone_index(vz)
-    idx.cells = idx.cells.cache()
-    _INDEX_CACHE[key] = idx
-    while len(_INDEX_CACHE) > _INDEX_CACHE_SIZE:
-        old = _INDEX_CACHE.pop(next(iter(_INDEX_CACHE)))
-        old.cells.unpersist()
+    idx.cells = materialize(spark, idx.cells)
+    if stamp:
+        _RECENT_INDEXES.append((app, stamp, vz, idx))
+        del _RECENT_INDEXES[:-_RECENT_INDEX_COUNT]
     return idx
 
 

@@ -27,8 +27,13 @@ from zonepulse.schemas import PING_SPEC, require
 BUCKET = MICROS_PER_HOUR
 
 
-def _bucketed(df: DataFrame, ts: str, bucket_us: int) -> DataFrame:
-    return df.withColumn("_b", F.floor(micros(ts) / bucket_us))
+def _by_bucket(df: DataFrame, key: str, ts: str, bucket_us: int) -> DataFrame:
+    """Rows distributed by (key, time bucket ``_b``); rows without either are left out."""
+    return (
+        df.withColumn("_b", F.floor(micros(ts) / bucket_us))
+        .filter(F.col(key).isNotNull() & F.col("_b").isNotNull())
+        .repartition(key, "_b")
+    )
 
 
 def with_previous(
@@ -38,22 +43,23 @@ def with_previous(
     the same ``key`` in ``order`` (whose first column is a timestamp); null on a
     key's first row. ``order`` should be a total order within each key.
     """
-    b = _bucketed(df, order[0], bucket_us)
+    b = _by_bucket(df, key, order[0], bucket_us)
     w_in = Window.partitionBy(key, "_b").orderBy(*order)
     inner = b.select(
         "*",
         (F.row_number().over(w_in) == 1).alias("_first"),
         *[F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry],
     )
-    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(c).alias(f"_c_{c}") for c in carry]
-    last = b.groupBy(key, "_b").agg(F.max(F.struct(*fields)).alias("_last"))
+    # The struct takes every column, so both branches read the same shuffled rows.
+    rest = [c for c in df.columns if c not in order]
+    last = b.groupBy(key, "_b").agg(F.max(F.struct(*order, *rest)).alias("_last"))
     w_b = Window.partitionBy(key).orderBy("_b")
     summary = last.select(key, "_b", F.lag("_last").over(w_b).alias("_prev_last"))
-    j = inner.join(summary, [key, "_b"])
+    j = inner.join(summary, [key, "_b"], "left")
     return j.select(
         *df.columns,
         *[
-            F.when(F.col("_first"), F.col("_prev_last")[f"_c_{c}"]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
+            F.when(F.col("_first"), F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
             for c in carry
         ],
     )
@@ -66,15 +72,16 @@ def carry_forward_max(
     including this one in ``order``. With ``value`` set only on run-start rows
     (and growing along the order), this labels each row with its run's start.
     """
-    b = _bucketed(df.withColumn("_v", value), order[0], bucket_us)
+    b = _by_bucket(df.withColumn("_v", value), key, order[0], bucket_us)
     # A range frame includes rows tied with the current one, so exact copies
     # always see each other's run starts.
     w_in = Window.partitionBy(key, "_b").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     inner = b.withColumn("_in", F.max("_v").over(w_in))
-    per = b.groupBy(key, "_b").agg(F.max("_v").alias("_bm"))
+    # Taking every column along keeps both branches on the same shuffled rows.
+    per = b.groupBy(key, "_b").agg(F.max(F.struct("_v", *df.columns)).alias("_bm"))
     w_b = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = per.select(key, "_b", F.max("_bm").over(w_b).alias("_before"))
-    j = inner.join(summary, [key, "_b"])
+    summary = per.select(key, "_b", F.max("_bm").over(w_b)["_v"].alias("_before"))
+    j = inner.join(summary, [key, "_b"], "left")
     return j.select(*df.columns, F.greatest("_in", "_before").alias(name))
 
 
