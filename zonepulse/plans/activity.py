@@ -11,6 +11,8 @@ from zonepulse.operators import leader_log, ranking, rollups, sessions, spatial,
 from zonepulse.operators.cleaning import valid_zones
 from zonepulse.plans.core import PING_COLUMNS, leaders, pings_and_zones, session_table, zoned_pings
 from zonepulse.plans.tables import table
+from zonepulse.session import scratch_path
+from zonepulse.sources.sinks import store_version
 
 
 def zone_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -124,11 +126,16 @@ def zone_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_last_position(spark: SparkSession, root: str) -> DataFrame:
-    """Latest fix of every driver (ties to later arrival, larger lat, larger lng) and its zone."""
-    from zonepulse.operators.positions import latest_positions
+    """Latest fix of every driver (ties to later arrival, larger lat, larger lng) and its zone.
+
+    The pings are merged into a stored table of positions, one row per driver.
+    """
+    from zonepulse.operators.positions import latest_positions, upsert_positions
 
     pings, zones = pings_and_zones(spark, root)
-    return latest_positions(pings, zones)
+    folder = scratch_path(spark, "positions")
+    stored = store_version(latest_positions(pings, zones), folder, 0)
+    return store_version(upsert_positions(stored, pings, zones), folder, 1)
 
 
 def leader_log_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +143,10 @@ def leader_log_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leader_log_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return leader_log.leader_log_dedup(table(spark, root, "leader_log"))
+    """Runs appended more than once; the log is also stored anew without exact copies."""
+    log = table(spark, root, "leader_log")
+    store_version(leader_log.dedup_leader_log(log), scratch_path(spark, "leader-log"), 0)
+    return leader_log.leader_log_dedup(log)
 
 
 def leader_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -153,9 +163,10 @@ def leader_vs_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leader_merge(spark: SparkSession, root: str) -> DataFrame:
-    latest = leader_log.leader_log_latest(table(spark, root, "leader_log"))
-    return leader_log.leader_merge(latest, leaders(spark, root))
-
+    """The stored table of leaders after merging in freshly computed ones."""
+    folder = scratch_path(spark, "leaders")
+    stored = store_version(leader_log.leader_log_latest(table(spark, root, "leader_log")), folder, 0)
+    return store_version(leader_log.leader_merge(stored, leaders(spark, root)), folder, 1)
 
 
 def boundary_crossings(spark: SparkSession, root: str) -> DataFrame:
