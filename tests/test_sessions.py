@@ -166,3 +166,13 @@ def test_shift_report_adds_up_shifts(spark):
     a = got[("A", "2024-03-04")]
     assert (a.n_shifts, a.active_seconds, a.n_pings, a.n_sessions) == (2, 1500.0, 4, 3)
     assert got[("B", "2024-03-04")].n_shifts == 1
+
+
+def test_forecast_averages_over_the_days_there_are(spark):
+    from zonepulse.operators.models import zone_demand_forecast
+
+    days = [(4, 6), (5, 2), (7, 1)]
+    rows = [("a", at((2024, 3, d), "09:30:00"), 5) for d, n in days for _ in range(n)]
+    zoned_rows = spark.createDataFrame(rows, "driver string, timestamp timestamp, id_zone bigint")
+    got = {r.day.day: (r.forecast, r.actual) for r in zone_demand_forecast(zoned_rows, days=2).collect()}
+    assert got == {5: (6.0, 2), 6: (4.0, 0), 7: (1.0, 1), 8: (0.5, None)}
