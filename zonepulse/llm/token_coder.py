@@ -18,12 +18,13 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TIDS"
+MAGIC = b"TID2"
 HEADER = struct.Struct("<4sIIII")  # magic, ids, vocabulary size, lanes, CRC-32 of the rest
-MAX_LANES, LANE_IDS = 4096, 512
+MAX_LANES, LANE_IDS = 16384, 256
 WORD, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 SLOTS = 1 << 18
 REFRESH = 32
+SHARE_BITS = 20
 ONE = np.uint64(1)
 
 
@@ -34,6 +35,8 @@ class Model:
         self.after_two = np.zeros(SLOTS, np.int64)
         self.after_one = np.zeros(vocabulary, np.int64)
         self.counts = np.ones(vocabulary, np.int64)
+        # Frequencies add up to a power of two, so that shifts do for divisions.
+        self.bits = np.uint64(max(SHARE_BITS, vocabulary.bit_length() + 1))
         self.fresh: list[np.ndarray] = []
         self.step = 0
         self.outcomes = [np.ones((n, 3), np.int64) for n in (4, 4, 32)]
@@ -46,7 +49,17 @@ class Model:
             self.fresh = []
             if self.counts.sum() > 1 << 24:
                 self.counts = (self.counts + 1) // 2
-        self.starts = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.uint64)
+        spare = (1 << int(self.bits)) - len(self.counts)
+        shares = self.counts * spare // self.counts.sum() + 1
+        shares[self.counts.argmax()] += spare + len(shares) - shares.sum()
+        self.starts = np.concatenate([[0], np.cumsum(shares)]).astype(np.uint64)
+        self.owner = None
+
+    def at_share(self, value: np.ndarray) -> np.ndarray:
+        """The ids whose frequencies cover the given values."""
+        if self.owner is None:
+            self.owner = np.repeat(np.arange(len(self.counts), dtype=np.int32), np.diff(self.starts.astype(np.int64)))
+        return self.owner[value]
 
     def predict(self) -> None:
         """Set both predicted ids, and the frequencies (of 65536) that order 2, order 1 or neither holds."""
@@ -122,7 +135,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         if len(rare := np.flatnonzero(outcome == 2)):
             wanted = row[rare]
             start = model.starts[wanted]
-            put(rare, size[rare] // model.starts[-1], start, model.starts[wanted + 1] - start)
+            put(rare, size[rare] >> model.bits, start, model.starts[wanted + 1] - start)
         model.learn(row, outcome)
     owners += [everyone.astype(np.uint16)] * 2
     words += [(low >> WORD).astype(np.uint32), (low & LOW).astype(np.uint32)]
@@ -165,10 +178,9 @@ def decode_block(block: bytes) -> np.ndarray:
         take(everyone, part, starts[everyone, outcome], model.mixed[model.state, outcome])
         row[:] = np.where(outcome == 0, model.id_two, model.id_one)
         if len(rare := np.flatnonzero(outcome == 2)):
-            total = model.starts[-1]
-            part = size[rare] // total
-            value = np.minimum((code[rare] - low[rare]) // part, total - ONE)
-            found = np.searchsorted(model.starts, value, side="right") - 1
+            part = size[rare] >> model.bits
+            value = np.minimum((code[rare] - low[rare]) // part, (ONE << model.bits) - ONE)
+            found = model.at_share(value)
             row[rare] = found
             take(rare, part, model.starts[found], model.starts[found + 1] - model.starts[found])
         model.learn(row, outcome)

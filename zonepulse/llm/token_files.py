@@ -15,7 +15,7 @@ from zonepulse.llm.tokenizing import load_tokenizer, tokenizer_path
 from zonepulse.llm.words import binary_array, slices
 from zonepulse.session import scratch_path
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 22
 FILE_COLUMNS = "part int, block int, ids_before long, doc_ids array<long>, sizes array<int>, payload binary"
 
 

@@ -11,13 +11,18 @@ from zonepulse.llm.words import byte_strings, split_words, spread
 
 CACHE_WORDS = 1_000_000
 JOINED = 256
+# ASCII letters, digits and marks: no token spans two of them, but for an apostrophe with its letters.
+KINDS = np.array(
+    [0 if c <= 32 or c >= 127 or c == ord("'") else 1 if chr(c).isalpha() else 2 if chr(c).isdigit() else 3 for c in range(256)],
+    np.uint8,
+)
 
 
 class WordTokenizer:
-    """Encodes texts with a vocabulary whose tokens never span white space.
+    """Encodes texts with a lower-case vocabulary whose tokens span neither white space nor ``KINDS``.
 
-    Such a tokenizer gives a text the ids of its words in turn, so each
-    distinct word is encoded once and remembered (up to ``CACHE_WORDS``; then
+    Such a tokenizer gives a text the ids of its parts in turn, so each
+    distinct part is encoded once and remembered (up to ``CACHE_WORDS``; then
     the memory starts anew, which changes no result). New words are encoded
     many at a time, parted by a word that has one id of its own.
     """
@@ -29,6 +34,9 @@ class WordTokenizer:
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True  # special tokens written out in a text are ordinary text
         self.mark, self.mark_id = self._parting_word()
+        vocabulary = self.model.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -48,6 +56,11 @@ class WordTokenizer:
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words in turn, and how many each has."""
         texts = [w.decode("utf-8", "replace") for w in words]
+        if words[0].isalpha():  # letters alone: the last id of each word, and no other, closes it
+            ids = np.array(self._encode(" ".join(texts)), np.int32)
+            ends = np.flatnonzero(self.closes[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
         ids = np.array(self._encode(f" {self.mark} ".join(texts)), np.int32)
         marks = np.flatnonzero(ids == self.mark_id)
         if len(marks) == len(words) - 1:
@@ -57,8 +70,9 @@ class WordTokenizer:
         return np.array([i for e in each for i in e], np.int32), np.array([len(e) for e in each])
 
     def _learn(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), JOINED):
-            part = words[at : at + JOINED]
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        for part in (group[at : at + JOINED] for group in (letters, others) for at in range(0, len(group), JOINED)):
             ids, sizes = self._encode_words(part)
             n, used = len(self.known), self.bounds[len(self.known)]
             while n + len(part) >= len(self.bounds):
@@ -71,7 +85,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the bounds of each text in them."""
-        words = split_words(texts)
+        words = split_words(texts, lower=True, kinds=KINDS)
         distinct = byte_strings(words.distinct)
         if len(self.known) + len(distinct) > CACHE_WORDS:
             self._forget()

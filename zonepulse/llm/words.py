@@ -54,12 +54,19 @@ def numbered(data: np.ndarray, cuts: np.ndarray, text_bounds: np.ndarray) -> Wor
     return Words(coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), np.searchsorted(cuts, text_bounds))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words between ASCII white space; ``lower`` turns A-Z into a-z."""
+def split_words(texts: pa.Array, lower: bool = False, kinds: np.ndarray | None = None) -> Words:
+    """Words between ASCII white space; ``lower`` turns A-Z into a-z.
+
+    ``kinds`` gives each byte a kind: words are also cut between bytes of different kinds above zero.
+    """
     data, bounds = text_bytes(texts)
     inside = ~SPACES[data]
     first = inside.copy()
-    first[1:] &= ~inside[:-1]
+    if kinds is None:
+        first[1:] &= ~inside[:-1]
+    else:
+        kind = kinds[data]
+        first[1:] &= ~inside[:-1] | (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
     starts_of_texts = bounds[:-1][bounds[:-1] < len(data)]
     first[starts_of_texts] = inside[starts_of_texts]
     kept = np.cumsum(inside, dtype=np.int64)
