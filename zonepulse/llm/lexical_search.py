@@ -28,7 +28,7 @@ TERM = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 # A-Z lower-cased; ASCII characters that are no letters or digits become spaces.
 TERM_BYTES = np.array([LOWER[c] if TERM.match(bytes([c])) else 32 for c in range(256)], np.uint8)
 UNIT = 1_000_000_000
-BLOCK_POSTINGS = 1 << 21
+BLOCK_POSTINGS = 1 << 20
 QUERY_BYTES = 16 << 20
 
 
