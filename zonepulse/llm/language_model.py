@@ -30,6 +30,9 @@ SENT_WORDS = 100_000
 LONG_WORD = 32
 END = b""
 BUFFER = 1 << 18
+UNIT_BYTES = 1 << 20
+# Contexts whose scores for all units fit a processor's cache.
+CONTEXTS = 256
 # Parts of the training texts (of 32), each learned from the average of the part before.
 ROUNDS = ((0, 1), (1, 5), (5, 32))
 ENCODED = (
@@ -158,14 +161,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The unit before each one and the one before that; a text's end starts the next text afresh."""
-    last = np.concatenate([[0], units[:-1]])
-    before = np.concatenate([[0], last[:-1]])
+    start = np.zeros(1, units.dtype)
+    last = np.concatenate([start, units[:-1]])
+    before = np.concatenate([start, last[:-1]])
     return last, np.where(last == 0, 0, before)
 
 
 def _scatter(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sum of the rows that go to each unit."""
-    order = np.argsort(places, kind="stable")
+    order = np.argsort(places.astype(np.uint16), kind="stable")  # a radix sort, for numbers this short
     ordered = places[order]
     first = np.flatnonzero(np.diff(ordered, prepend=-1))
     out = np.zeros((UNITS, rows.shape[1]), np.float32)
@@ -207,20 +211,28 @@ class LogBilinear:
         one = np.ones((len(h), 1), np.float32)
         wanted = _scatter(unit, own[:, None] * np.concatenate([h, one], axis=1))
         wanted += _scatter(noise, drawn.T @ np.concatenate([h, one], axis=1))
-        seen = _scatter(last, dh @ self.places[0].T) + _scatter(before, dh @ self.places[1].T)
-        places = np.stack([self.seen[last].T @ dh, self.seen[before].T @ dh])
+        by_place = np.stack([_scatter(last, dh), _scatter(before, dh)])
+        seen = (by_place @ self.places.transpose(0, 2, 1)).sum(axis=0)
+        places = self.seen.T @ by_place
         return np.concatenate([seen.ravel(), wanted[:, :-1].ravel(), places.ravel(), wanted[:, -1]]) / len(h)
 
     def log10_probabilities(self, units: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each unit of a run of texts; each distinct context is worked out once."""
         last, before = _contexts(units)
-        contexts, which = np.unique(last * UNITS + before, return_inverse=True)
+        keys = last * UNITS + before
+        place = np.zeros(UNITS * UNITS, np.int32)
+        place[keys] = 1
+        contexts = np.flatnonzero(place)
+        place[contexts] = np.arange(len(contexts))
+        which = place[keys]
         h = self.expected(*np.divmod(contexts, UNITS))
         total = np.empty(len(h), np.float32)
-        for at in range(0, len(h), BATCH):
-            scores = h[at : at + BATCH] @ self.wanted.T + self.bias[:, 0]
+        for at in range(0, len(h), CONTEXTS):
+            scores = h[at : at + CONTEXTS] @ self.wanted.T
+            scores += self.bias[:, 0]
             top = scores.max(axis=1)
-            total[at : at + BATCH] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+            scores -= top[:, None]
+            total[at : at + CONTEXTS] = top + np.log(np.exp(scores, out=scores).sum(axis=1))
         own = np.empty(len(units), np.float64)
         for at in range(0, len(units), BUFFER):
             part = slice(at, at + BUFFER)
@@ -250,7 +262,7 @@ def train_on(model: LogBilinear, buffers, shares: np.ndarray, rate: float) -> in
 def _unit_runs(batches, least: int = BUFFER):
     """The units of all rows, in arrays of at least ``least`` but for the last."""
     held, size = [], 0
-    for rows in slices(batches, "units"):
+    for rows in slices(batches, "units", UNIT_BYTES):
         held.append(text_bytes(rows.column("units"))[0].view("<u2").astype(np.int64))
         size += len(held[-1])
         if size >= least:
@@ -316,7 +328,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def scan(batches):
         for rows in slices(batches, "units"):
             data, bounds = text_bytes(rows.column("units"))
-            found = model.log10_probabilities(data.view("<u2").astype(np.int64))
+            found = model.log10_probabilities(data.view("<u2").astype(np.int32))
             sums = np.add.reduceat(found, bounds[:-1] // 2)
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(sums)], names=[*rows.schema.names[:-1], "modelled"])
 
