@@ -1,8 +1,13 @@
 """Containment, boundary and crossing rules on small hand-made rings."""
 
 import datetime as dt
+import random
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
+
+from zonepulse.functions.geometry import exact_sign
 from zonepulse.operators import spatial
 from zonepulse.operators.cleaning import zone_audit
 
@@ -115,3 +120,37 @@ def test_leg_crossings(spark):
     # The first leg crosses the x = 0 edge properly; the next ones touch the y = 10 edge.
     assert [k for _, _, k in got].count("cross") == 1
     assert [k for _, _, k in got].count("touch") == 2
+
+
+def test_sides_are_exact_for_decimal_coordinates(spark):
+    """Triangles and points with one decimal, which doubles can't hold exactly."""
+    rng = random.Random(5)
+    near = lambda: (rng.randint(-60, 60) / 10, rng.randint(-60, 60) / 10)
+    shapes = [ring(near(), near(), near()) for _ in range(40)] + [ring((0.4, 2.7), (6.0, 4.1), (0.0, 4.5))]
+    points = [(lat / 10, lng / 10) for lat in range(-60, 62, 3) for lng in range(-60, 61, 3)] + [(2.0, 3.1)]
+    zones, pings = zones_df(spark, list(enumerate(shapes))), pings_df(spark, points)
+    place = lambda r: (r.id_zone, r.latitude, r.longitude)
+    want_in, want_on = set(), set()
+    for i, shape in enumerate(shapes):
+        v = [(Fraction(p["lng"]), Fraction(p["lat"])) for p in shape]
+        for lat, lng in points:
+            x, y = Fraction(lng), Fraction(lat)
+            sides = [(cx - ax) * (y - ay) - (cy - ay) * (x - ax) for (ax, ay), (cx, cy) in zip(v, v[1:])]
+            within = [min(a[0], c[0]) <= x <= max(a[0], c[0]) and min(a[1], c[1]) <= y <= max(a[1], c[1]) for a, c in zip(v, v[1:])]
+            if any(s == 0 and w for s, w in zip(sides, within)):
+                want_on.add((i, lat, lng))
+            elif all(s > 0 for s in sides) or all(s < 0 for s in sides):
+                want_in.add((i, lat, lng))
+    assert {place(r) for r in spatial.zone_matches(pings, zones).collect()} == want_in
+    assert {place(r) for r in spatial.boundary_pings(pings, zones).collect()} == want_on
+    assert (40, 2.0, 3.1) not in want_on and len(want_on) > 10
+
+
+def test_exact_sums_of_doubles(spark):
+    rng = random.Random(6)
+    rows = [[rng.choice([1, -1]) * rng.random() * 2.0 ** rng.randint(-60, 60) for _ in range(6)] for _ in range(200)]
+    rows = [r + [-x for x in r[: rng.randint(0, 6)]] + [rng.choice([0.0, 1e-40, -1e-40])] for r in rows]
+    found = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, r array<double>").select("i", exact_sign(F.col("r")).alias("s"))
+    for i, s in found.collect():
+        total = sum(map(Fraction, rows[i]))
+        assert s == (total > 0) - (total < 0)

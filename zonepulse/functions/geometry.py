@@ -1,9 +1,8 @@
 """Planar geometry as Spark column expressions.
 
-Coordinates are degrees with x = longitude and y = latitude. All predicates
-compare cross products with zero, with no tolerance. Sums and products of
-coordinates on a dyadic grid (such as multiples of 2^-16 degree) are exact
-in doubles, so on such data the predicates are exact.
+Coordinates are degrees with x = longitude and y = latitude. Which side of a
+line a point lies on is decided exactly, with no tolerance: where rounding
+could hide the sign of a cross product, it is added up without rounding.
 
 Rings are arrays of ``struct<lat, lng>`` that repeat the first vertex at the
 end; ``ring_edges`` turns one into an array of edges once, so per-point tests
@@ -63,43 +62,107 @@ def cross(ax, ay, cx, cy, px, py) -> Column:
     return (cx - ax) * (py - ay) - (cy - ay) * (px - ax)
 
 
-def _on_segment(e, px, py, cr) -> Column:
+def _exact_products(a: Column, b: Column) -> Column:
+    """Products of two arrays of doubles, each as its rounded value and the error of that."""
+
+    def halves(x):
+        big = x * 134217729.0
+        high = big - (big - x)
+        return F.struct(x.alias("x"), high.alias("high"), (x - high).alias("low"))
+
+    def both(f, g):
+        product = f["x"] * g["x"]
+        error = f["low"] * g["low"] - (((product - f["high"] * g["high"]) - f["low"] * g["high"]) - f["high"] * g["low"])
+        return F.array(product, error)
+
+    return F.flatten(F.zip_with(F.transform(a, halves), F.transform(b, halves), both))
+
+
+def exact_sign(terms: Column) -> Column:
+    """Sign (-1.0, 0.0 or 1.0) of the sum of an array of doubles, as if added without rounding.
+
+    The sum is kept as a list of doubles of growing size that don't overlap, so
+    the last one other than zero has its sign.
+    """
+    none = F.array().cast("array<double>")
+
+    def add(parts, term):
+        def step(acc, x):
+            total = acc["q"] + x
+            rest = total - acc["q"]
+            error = (acc["q"] - (total - rest)) + (x - rest)
+            kept = F.when(error != 0, F.concat(acc["parts"], F.array(error))).otherwise(acc["parts"])
+            return F.struct(total.alias("q"), kept.alias("parts"))
+
+        start = F.struct(term.alias("q"), none.alias("parts"))
+        return F.aggregate(parts, start, step, lambda acc: F.concat(acc["parts"], F.array(acc["q"])))
+
+    return F.aggregate(F.aggregate(terms, none, add), F.lit(0.0), lambda sign, x: F.when(x != 0, F.signum(x)).otherwise(sign))
+
+
+def on_grid(*coordinates) -> Column:
+    """All coordinates are multiples of 2^-16 up to 512, so that products of their differences are exact."""
+    steps = [c * 65536 for c in coordinates]
+    if len(steps) > 2:
+        return F.forall(F.array(*steps), lambda c: (F.abs(c) <= 2.0**25) & (F.rint(c) == c))
+    (x, y) = steps
+    return (F.rint(x) == x) & (F.rint(y) == y) & (F.abs(x) <= 2.0**25) & (F.abs(y) <= 2.0**25)
+
+
+def _side(left: Column, right: Column, ax, ay, cx, cy, px, py) -> Column:
+    """Sign of ``left - right``, the two products of the cross product of a -> c and a -> p."""
+    apart = left - right
+    doubt = (F.abs(left) + F.abs(right)) * 3.4e-16
+    exact = exact_sign(_exact_products(F.array(cx, -cx, -ax, -cy, cy, ay), F.array(py, ay, py, px, ax, px)))
+    near = F.when(F.isnan(apart), 1.0).when(on_grid(px, py, ax, ay, cx, cy), F.signum(apart)).otherwise(exact)
+    return F.when(F.abs(apart) > doubt, F.signum(apart)).otherwise(near)
+
+
+def turn(ax, ay, cx, cy, px, py) -> Column:
+    """1.0 if p lies left of a -> c, -1.0 if right, 0.0 if exactly on the line.
+
+    The rounded cross product settles all but points very near the line, and also these
+    on the grid of ``on_grid``.
+    """
+    products = F.array(F.struct(((cx - ax) * (py - ay)).alias("left"), ((cy - ay) * (px - ax)).alias("right")))
+    return F.get(F.transform(products, lambda p: _side(p["left"], p["right"], ax, ay, cx, cy, px, py)), 0)
+
+
+def _in_edge_box(e, px, py) -> Column:
     return (
-        (cr == 0)
-        & (px >= F.least(e["ax"], e["cx"]))
+        (px >= F.least(e["ax"], e["cx"]))
         & (px <= F.greatest(e["ax"], e["cx"]))
         & (py >= F.least(e["ay"], e["cy"]))
         & (py <= F.greatest(e["ay"], e["cy"]))
     )
 
 
-def point_status(edges: Column, px: Column, py: Column) -> Column:
+def _edge_turn(e, px, py) -> Column:
+    return turn(e["ax"], e["ay"], e["cx"], e["cy"], px, py)
+
+
+def point_status(edges: Column, px: Column, py: Column, plain: bool = False) -> Column:
     """``struct<on: boolean, odd: boolean>`` of a point against a ring's edges.
 
     ``on``: the point lies on some edge, endpoints included. ``odd``: a ray
     toward increasing x crosses an odd number of edges, counting an edge when
     exactly one endpoint lies above the point and the crossing is strictly
     east of it (the half-open rule, so vertices are never counted twice).
-    The point is strictly inside when ``odd and not on``.
+    The point is strictly inside when ``odd and not on``. ``plain`` uses rounded
+    products, for coordinates that are ``on_grid`` and for points well off all edges.
     """
+    side = (lambda e: cross(e["ax"], e["ay"], e["cx"], e["cy"], px, py)) if plain else (lambda e: _edge_turn(e, px, py))
+    level = F.filter(edges, lambda e: (F.least(e["ay"], e["cy"]) <= py) & (F.greatest(e["ay"], e["cy"]) >= py))
+    sides = F.transform(level, lambda e: F.struct(e.alias("e"), side(e).alias("side")))
 
-    def step(acc, e):
-        cr = cross(e["ax"], e["ay"], e["cx"], e["cy"], px, py)
-        crosses = ((e["ay"] > py) != (e["cy"] > py)) & ((cr > 0) == (e["cy"] > e["ay"]))
-        return F.struct(
-            (acc["on"] | _on_segment(e, px, py, cr)).alias("on"),
-            (acc["odd"] != crosses).alias("odd"),
-        )
+    def step(acc, s):
+        e = s["e"]
+        crosses = ((e["ay"] > py) != (e["cy"] > py)) & ((s["side"] > 0) == (e["cy"] > e["ay"]))
+        on = (s["side"] == 0) & (px >= F.least(e["ax"], e["cx"])) & (px <= F.greatest(e["ax"], e["cx"]))
+        return F.struct((acc["on"] | on).alias("on"), (acc["odd"] != crosses).alias("odd"))
 
     init = F.struct(F.lit(False).alias("on"), F.lit(False).alias("odd"))
-    return F.aggregate(edges, init, step)
-
-
-def on_boundary(edges: Column, px: Column, py: Column) -> Column:
-    return F.exists(
-        edges,
-        lambda e: _on_segment(e, px, py, cross(e["ax"], e["ay"], e["cx"], e["cy"], px, py)),
-    )
+    return F.aggregate(sides, init, step)
 
 
 def segment_distance(edges: Column, px: Column, py: Column) -> Column:
@@ -113,18 +176,13 @@ def segment_distance(edges: Column, px: Column, py: Column) -> Column:
         t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
         qx = e["ax"] + t * dx
         qy = e["ay"] + t * dy
-        cr = cross(e["ax"], e["ay"], e["cx"], e["cy"], px, py)
-        return F.when(_on_segment(e, px, py, cr), F.lit(0.0)).otherwise(
+        return F.when(_in_edge_box(e, px, py) & (_edge_turn(e, px, py) == 0), F.lit(0.0)).otherwise(
             F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
         )
 
     return F.array_min(F.transform(edges, dist))
 
 
-def _sign(c: Column) -> Column:
-    return F.signum(c).cast("int")
-
-
 def segment_contact(p1x, p1y, q1x, q1y, e) -> Column:
     """'cross', 'touch' or null for segment p1 -> q1 against edge struct ``e``.
 
@@ -132,10 +190,10 @@ def segment_contact(p1x, p1y, q1x, q1y, e) -> Column:
     the other's line; 'touch' when the closed segments share a point
     otherwise; null when they are disjoint.
     """
-    o1 = _sign(cross(p1x, p1y, q1x, q1y, e["ax"], e["ay"]))
-    o2 = _sign(cross(p1x, p1y, q1x, q1y, e["cx"], e["cy"]))
-    o3 = _sign(cross(e["ax"], e["ay"], e["cx"], e["cy"], p1x, p1y))
-    o4 = _sign(cross(e["ax"], e["ay"], e["cx"], e["cy"], q1x, q1y))
+    o1 = turn(p1x, p1y, q1x, q1y, e["ax"], e["ay"])
+    o2 = turn(p1x, p1y, q1x, q1y, e["cx"], e["cy"])
+    o3 = _edge_turn(e, p1x, p1y)
+    o4 = _edge_turn(e, q1x, q1y)
     colinear = (o1 == 0) & (o2 == 0) & (o3 == 0) & (o4 == 0)
     boxes_meet = (
         (F.greatest(F.least(p1x, q1x), F.least(e["ax"], e["cx"])) <= F.least(F.greatest(p1x, q1x), F.greatest(e["ax"], e["cx"])))
@@ -155,6 +213,15 @@ def haversine_km(lat1, lng1, lat2, lng2) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def winding_sign(polygon: Column) -> Column:
+    """1.0 for a counterclockwise ring, -1.0 for a clockwise one, 0.0 without area; exact."""
+    n = F.size(polygon)
+    lngs, lats = F.transform(polygon, lambda v: v["lng"]), F.transform(polygon, lambda v: v["lat"])
+    first, after = (lambda c: F.slice(c, F.lit(1), n - 1)), (lambda c: F.slice(c, F.lit(2), n - 1))
+    products = _exact_products(F.concat(first(lngs), F.transform(after(lngs), lambda x: -x)), F.concat(after(lats), first(lats)))
+    return exact_sign(products)
+
+
 def shoelace_area(polygon: Column) -> Column:
     """Half the shoelace sum over consecutive vertex pairs, x = lng, y = lat."""
     n = F.size(polygon)

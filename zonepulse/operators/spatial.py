@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.geometry import (
     cross,
     finite,
+    on_grid,
     point_status,
     ring_bounds,
     ring_edges,
@@ -74,6 +75,7 @@ def _zone_rows(zones: DataFrame, extra: list[str]) -> DataFrame:
         F.col("id_zone").cast("bigint").alias("id_zone"),
         *[F.col(c) for c in extra],
         ring_edges(F.col("polygon")).alias("edges"),
+        F.forall(F.col("polygon"), lambda v: on_grid(v["lat"], v["lng"])).alias("on_grid"),
         b["minx"].alias("minx"),
         b["maxx"].alias("maxx"),
         b["miny"].alias("miny"),
@@ -182,11 +184,11 @@ def build_zone_index(
         y0 = F.col("cy") * s - pad
         y1 = (F.col("cy") + 1) * s + pad
         crossed = glob | F.exists("edges", lambda e: _edge_meets_box(e, x0, y0, x1, y1))
-        centre = point_status(F.col("edges"), (F.col("cx") + 0.5) * s, (F.col("cy") + 0.5) * s)
+        centre = point_status(F.col("edges"), (F.col("cx") + 0.5) * s, (F.col("cy") + 0.5) * s, plain=True)
         kind = F.when(crossed, F.lit("edge")).when(centre["odd"] & ~centre["on"], F.lit("inner"))
     else:
         kind = F.lit("edge")
-    cand = F.struct("id_zone", *extra, "minx", "maxx", "miny", "maxy", "edges")
+    cand = F.struct("id_zone", *extra, "minx", "maxx", "miny", "maxy", "edges", "on_grid")
     marked = cells.select("level", "cx", "cy", "id_zone", cand.alias("cand"), kind.alias("kind")).filter(
         F.col("kind").isNotNull()
     )
@@ -256,7 +258,9 @@ def _status_column(lat="latitude", lng="longitude") -> Column:
     def status(z):
         in_box = (px >= z["minx"]) & (px <= z["maxx"]) & (py >= z["miny"]) & (py <= z["maxy"])
         outside = F.struct(F.lit(False).alias("on"), F.lit(False).alias("odd"))
-        st = F.when(in_box, point_status(z["edges"], px, py)).otherwise(outside)
+        plain = z["on_grid"] & on_grid(px, py)
+        tested = F.when(plain, point_status(z["edges"], px, py, plain=True)).otherwise(point_status(z["edges"], px, py))
+        st = F.when(in_box, tested).otherwise(outside)
         return F.struct(z["id_zone"].alias("id_zone"), st.alias("st"))
 
     return F.transform(F.col("_cands"), status)

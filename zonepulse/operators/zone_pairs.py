@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonepulse.functions.geometry import cross, finite, ring_bounds, ring_edges
+from zonepulse.functions.geometry import finite, ring_bounds, ring_edges, turn
 from zonepulse.operators.cleaning import valid_zones
 
 
@@ -59,8 +59,8 @@ def zone_adjacency(zones: DataFrame) -> DataFrame:
     dx, dy = e["cx"] - e["ax"], e["cy"] - e["ay"]
     colinear = (
         ((dx != 0) | (dy != 0))
-        & (cross(e["ax"], e["ay"], e["cx"], e["cy"], f["ax"], f["ay"]) == 0)
-        & (cross(e["ax"], e["ay"], e["cx"], e["cy"], f["cx"], f["cy"]) == 0)
+        & (turn(e["ax"], e["ay"], e["cx"], e["cy"], f["ax"], f["ay"]) == 0)
+        & (turn(e["ax"], e["ay"], e["cx"], e["cy"], f["cx"], f["cy"]) == 0)
     )
     along_x = F.abs(dx) >= F.abs(dy)
 
