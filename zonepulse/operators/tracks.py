@@ -94,6 +94,11 @@ def _fixes(pings: DataFrame, in_range: bool) -> DataFrame:
     return p.select("driver", "timestamp", "latitude", "longitude").distinct()
 
 
+def fixes_in_range(pings: DataFrame) -> DataFrame:
+    """Distinct ``driver, timestamp, latitude, longitude`` of valid pings with coordinates that exist on Earth."""
+    return _fixes(pings, in_range=True)
+
+
 def _pairs(pings: DataFrame, in_range: bool = True) -> DataFrame:
     f = _fixes(pings, in_range)
     prev = with_previous(f, "driver", ["timestamp", "latitude", "longitude"], ["timestamp", "latitude", "longitude"])
