@@ -64,7 +64,8 @@ def test_toxicity_on_held_out_rows(spark):
 def test_toxicity_of_odd_tables(spark):
     _, labels = toxic_corpus(spark, 10)
     odd = odd_rows(spark)
-    assert toxicity.drop_toxic(odd, labels).columns == odd.columns
+    kept = toxicity.drop_toxic(odd, labels)
+    assert kept.columns == odd.columns and {r.toxicity for r in kept.collect()} == {"own"}
     assert toxicity.drop_toxic(odd, labels.limit(0)).count() == 7
     assert toxicity.drop_toxic(odd.limit(0), labels).count() == 0
 

@@ -163,9 +163,11 @@ def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score under ``threshold``, with the columns of ``docs``."""
+    """The documents that score under ``threshold``, with the columns of ``docs``, one named ``toxicity`` included."""
     model = train_toxicity(docs, labels)
-    return score_toxicity(docs, model).where(F.col("toxicity") < threshold).select(docs.columns)
+    own = next(f"toxicity_{n}" for n in range(len(docs.columns) + 1) if f"toxicity_{n}" not in docs.columns)
+    kept = score_toxicity(docs.withColumnRenamed("toxicity", own), model).where(F.col("toxicity") < threshold)
+    return kept.drop("toxicity").withColumnRenamed(own, "toxicity").select(docs.columns)
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
