@@ -39,6 +39,19 @@ def test_a_higher_threshold_spares_rare_lines(spark):
     assert got == {0: "shared by two docs\nshared by all three", 1: "shared by two docs", 2: ""}
 
 
+def test_many_shared_lines_in_two_texts(spark):
+    lines = [f"shared line {i}" for i in range(100_000)]
+    docs = corpus(spark, ["\n".join(lines), "\n".join(lines[::-1] + ["a line of its own"] + lines)])
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: (100_000, 0, "\n".join(lines)), 1: (200_001, 200_000, "a line of its own")}
+
+
+def test_rows_that_repeat_an_id_lose_their_own_lines(spark):
+    rows = [(1, "held by one and two"), (2, "its own first line\nheld by one and two"), (2, "held by one and two\nits own last line")]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.kept_text for r in kept) == ["held by one and two", "its own first line", "its own last line"]
+
+
 def groups_by_text(values):
     groups = defaultdict(list)
     for i, t in enumerate(values):

@@ -16,9 +16,9 @@ def _line_keys(text: Column) -> Column:
     return F.transform(F.split(lower_ascii(text), "\n"), lambda line: F.btrim(line, F.lit(SPACE)))
 
 
-def _mark(key: Column) -> Column:
-    """128 hash bits of a line key, enough for trillions of distinct lines."""
-    return F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit("line"), key).alias("h2"))
+def _mark(key: Column, at: Column) -> Column:
+    """A line's position and 128 hash bits of its key, enough for trillions of distinct lines."""
+    return F.struct(at.alias("at"), F.xxhash64(key).alias("h1"), F.xxhash64(F.lit("line"), key).alias("h2"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
@@ -32,17 +32,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
     A null or empty text is one empty line. Rows that repeat a doc_id count as
     one document. Rows without a doc_id keep all lines and don't count.
 
-    Plan: each document's distinct line hashes are exploded and counted with
+    Plan: the lines' hashes are exploded with their positions and counted with
     map-side combining, so a line shared by a third of all documents never
-    gathers in one task; only the hashes to drop are joined back to the texts,
-    whose remaining lines are reassembled in their order.
+    gathers in one task. Only the positions to drop are joined back to the
+    texts, whose remaining lines are reassembled by position. The work grows
+    with the lines of a text, not with their square.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    long_keys = F.filter(_line_keys(F.col("text")), lambda key: F.char_length(key) >= min_chars)
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    marks = F.transform(_line_keys(F.col("text")), lambda key, at: F.when(F.char_length(key) >= min_chars, _mark(key, at)))
     lines = materialize(
-        spark,
-        docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.inline(F.array_distinct(F.transform(long_keys, _mark)))),
+        spark, docs.where(F.col("doc_id").isNotNull()).select("doc_id", "version", F.inline(F.array_compact(marks)))
     )
     repeated = materialize(
         spark,
@@ -54,22 +54,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
     drops = (
         lines.join(repeated, ["h1", "h2"])
         .where(F.col("doc_id") != F.col("keeper"))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("h1", "h2")).alias("drops"))
-    )
-    joined = docs.join(drops, "doc_id", "left").select(
-        "doc_id", "drops", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"), "text"
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set("at").alias("drops"))
     )
-    kept = F.when(F.col("drops").isNull(), F.col("lines")).otherwise(
-        F.transform(
-            F.filter(
-                F.arrays_zip(F.col("lines").alias("line"), F.transform(_line_keys(F.col("text")), _mark).alias("mark")),
-                lambda x: ~F.array_contains(F.col("drops"), x["mark"]),
-            ),
-            lambda x: x["line"],
-        )
+    joined = docs.join(drops, ["doc_id", "version"], "left").select(
+        "doc_id", "drops", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines")
     )
-    return joined.select("doc_id", F.size("lines").cast("long").alias("n_lines"), "lines", kept.alias("kept")).select(
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("drops"))
+    kept = F.when(F.col("drops").isNull(), F.col("lines")).otherwise(F.transform(stay, lambda at: F.get("lines", at)))
+    return joined.select("doc_id", F.size("lines").cast("long").alias("n_lines"), kept.alias("kept")).select(
         "doc_id",
         "n_lines",
         (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
