@@ -1,4 +1,4 @@
-"""Finding credentials in texts with a trigram index over the rules' mandatory letters."""
+"""Finding credentials in texts with a trigram index, asked for what each rule's pattern demands."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.llm.tables import lower_ascii, read_table
+from zonepulse.llm.trigram_query import trigram_query
 from zonepulse.session import materialize
 
 
@@ -15,24 +16,18 @@ from zonepulse.session import materialize
 class Rule:
     """A kind of secret: a pattern, the group whose length counts, and that group's least length.
 
-    ``words`` are alternatives of mandatory literals: each match contains every
-    literal of at least one alternative, in either case. The index is asked for
-    their trigrams. Without ``words`` no trigram is mandatory and the rule
-    reads every text.
+    The index is asked for the trigrams that ``pattern`` makes mandatory. A
+    rule whose pattern has none reads every text.
     """
 
     kind: str
     pattern: str
     group: int
     least: int
-    words: tuple[tuple[str, ...], ...] = ()
 
     def trigram_query(self) -> list[list[str]]:
         """The rule's condition as alternatives of trigrams that must all occur."""
-        return [
-            sorted({w[i : i + 3] for w in literals for i in range(len(w) - 2)})
-            for literals in self.words
-        ]
+        return trigram_query(self.pattern)
 
 
 RULES = (
@@ -41,9 +36,8 @@ RULES = (
         r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         1,
         6,
-        (("password",), ("passwd",), ("secret",), ("token",), ("api", "key")),
     ),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20, (("akia",),)),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 
@@ -87,7 +81,7 @@ def _with_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def _is_candidate(rule: Rule) -> Column:
-    return F.lit(True) if not rule.words else F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
+    return F.lit(True) if not rule.trigram_query() else F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
 
 
 def _pieces(text: Column, rule: Rule) -> Column:
@@ -100,20 +94,38 @@ def _pieces(text: Column, rule: Rule) -> Column:
     )
 
 
+def _running_sums(lengths: Column) -> Column:
+    """Sums up to each place: every step adds the sums that end twice as far back as in the step before."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(lengths))).cast("int"))
+    return F.aggregate(
+        steps,
+        lengths,
+        lambda sums, step: F.transform(
+            sums, lambda total, at: total + F.coalesce(F.get(sums, at - F.pow(F.lit(2), step).cast("int")), F.lit(0))
+        ),
+    )
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """``start, order, stop`` of each match that is long enough, in code points, end exclusive."""
-    kind = "array<struct<start:int,order:int,stop:int>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
-
-    def step(seen: Column, piece: Column) -> Column:
-        begin = seen["at"] + F.char_length(piece["gap"])
-        stop = begin + F.coalesce(F.char_length(piece["match"]), F.lit(0))
-        span = F.array(F.struct(begin.alias("start"), F.lit(order).alias("order"), stop.alias("stop")))
-        enough = F.char_length(piece["value"]) >= rule.least
-        return F.struct(stop.alias("at"), F.when(enough, F.concat(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
-
-    found = F.aggregate(_pieces(text, rule), start, step, lambda seen: seen["spans"])
-    return F.when(_is_candidate(rule) & text.rlike(rule.pattern), found).otherwise(F.array().cast(kind))
+    length = lambda part: F.coalesce(F.char_length(part), F.lit(0))
+
+    def located(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda piece: length(piece["gap"]) + length(piece["match"]))
+        stops = F.flatten(F.transform(F.array(lengths), _running_sums))
+        matches = F.transform(
+            F.arrays_zip(pieces.alias("piece"), stops.alias("stop")),
+            lambda x: F.when(
+                F.char_length(x["piece"]["value"]) >= rule.least,
+                F.struct((x["stop"] - length(x["piece"]["match"])).alias("start"), F.lit(order).alias("order"), x["stop"].alias("stop")),
+            ),
+        )
+        return F.array_compact(matches)
+
+    # The pieces are the only element of an array, so that they are computed once.
+    found = F.flatten(F.transform(F.array(_pieces(text, rule)), located))
+    none = F.array().cast("array<struct<start:int,order:int,stop:int>>")
+    return F.when(_is_candidate(rule) & text.rlike(rule.pattern), found).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
