@@ -36,16 +36,16 @@ def zone_window_counts(zoned: DataFrame, minutes: int = 10) -> DataFrame:
 def zone_day_rollup(zoned: DataFrame) -> DataFrame:
     """Zoned ping counts for (zone, day), (zone) and overall; level 2, 1 and 0.
 
-    The overall row comes from a global aggregate, so it appears even when
-    there are no pings.
+    Pings are counted per zone, day and driver first, so that only these counts
+    are repeated for the levels. The overall row comes from a global aggregate,
+    so it appears even when there are no pings.
     """
-    z = zoned.withColumn("day", utc_date("timestamp"))
-    sets = z.rollup("id_zone", "day").agg(
-        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("n_pings"), F.countDistinct("driver").alias("n_drivers")
-    ).filter(F.col("_g") != 3)
+    z = zoned.groupBy("id_zone", utc_date("timestamp").alias("day"), "driver").agg(F.count(F.lit(1)).alias("_n"))
+    counts = F.coalesce(F.sum("_n"), F.lit(0)).alias("n_pings"), F.countDistinct("driver").alias("n_drivers")
+    sets = z.rollup("id_zone", "day").agg(F.grouping_id().alias("_g"), *counts).filter(F.col("_g") != 3)
     level = F.when(F.col("_g") == 0, 2).otherwise(1)
     parts = sets.select(level.cast("int").alias("level"), "id_zone", "day", "n_pings", "n_drivers")
-    total = z.agg(F.count(F.lit(1)).alias("n_pings"), F.countDistinct("driver").alias("n_drivers")).select(
+    total = z.agg(*counts).select(
         F.lit(0).alias("level"), F.lit(None).cast("bigint").alias("id_zone"), F.lit(None).cast("date").alias("day"),
         "n_pings", "n_drivers",
     )
@@ -55,13 +55,14 @@ def zone_day_rollup(zoned: DataFrame) -> DataFrame:
 def zone_weekday_hour_cube(zoned: DataFrame) -> DataFrame:
     """Cube of zoned ping counts over zone, UTC weekday and hour of day.
 
-    ``mask`` has bit 4 for a rolled-up zone, 2 for weekday and 1 for hour.
+    ``mask`` has bit 4 for a rolled-up zone, 2 for weekday and 1 for hour. Pings
+    are counted at the finest level first, and only these counts are repeated.
     """
-    z = zoned.select("id_zone", iso_weekday("timestamp").alias("weekday"), utc_hour_of_day("timestamp").alias("hour_of_day"))
-    cube = z.cube("id_zone", "weekday", "hour_of_day").agg(
-        F.grouping_id().alias("mask"), F.count(F.lit(1)).alias("n_pings")
-    ).filter(F.col("mask") != 7)
-    total = z.agg(F.count(F.lit(1)).alias("n_pings")).select(
+    finest = ["id_zone", iso_weekday("timestamp").alias("weekday"), utc_hour_of_day("timestamp").alias("hour_of_day")]
+    z = zoned.groupBy(*finest).agg(F.count(F.lit(1)).alias("_n"))
+    n_pings = F.coalesce(F.sum("_n"), F.lit(0)).alias("n_pings")
+    cube = z.cube("id_zone", "weekday", "hour_of_day").agg(F.grouping_id().alias("mask"), n_pings).filter(F.col("mask") != 7)
+    total = z.agg(n_pings).select(
         F.lit(7).alias("mask"), F.lit(None).cast("bigint").alias("id_zone"), F.lit(None).cast("int").alias("weekday"),
         F.lit(None).cast("int").alias("hour_of_day"), "n_pings",
     )
