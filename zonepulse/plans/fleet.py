@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.operators import demand, early_leaders, meetings, spatial, stops, tracks, zone_change
+from zonepulse.operators import demand, early_leaders, erasure, meetings, spatial, stops, tracks, zone_change
 from zonepulse.plans.core import PING_COLUMNS, pings_and_zones
 from zonepulse.plans.tables import table
 from zonepulse.session import scratch_path
@@ -63,3 +63,22 @@ def publish_zone_document(spark: SparkSession, root: str) -> DataFrame:
 def early_leader_check(spark: SparkSession, root: str) -> DataFrame:
     """Daily zone leaders as known an hour after midnight, against the final ones."""
     return early_leaders.early_leader_check(spatial.map_to_zone(*pings_and_zones(spark, root)))
+
+
+def driver_erasure(spark: SparkSession, root: str, drivers: list[str] | None = None) -> DataFrame:
+    """Erase drivers from the stored pings and the leader log, and publish the zone leaders that remain.
+
+    Without ``drivers``, the busiest one is erased. A new folder receives the
+    rewritten files of both tables, the leaders, and the list of old files
+    that the tables' owner must delete.
+    """
+    pings, zones = pings_and_zones(spark, root)
+    log = table(spark, root, "leader_log")
+    drivers = erasure.busiest_driver(pings) if drivers is None else drivers
+    out = scratch_path(spark, "erasure")
+    pings_left = erasure.erase_from_table(pings, drivers, f"{out}/pings")
+    log_left = erasure.erase_from_table(log, drivers, f"{out}/leader_log")
+    old = [(file,) for file in pings_left.superseded + log_left.superseded]
+    spark.createDataFrame(old, "file string").write.parquet(f"{out}/files_to_delete")
+    erasure.leaders_after_erasure(pings, zones, log, drivers).write.parquet(f"{out}/leaders")
+    return spark.read.parquet(f"{out}/leaders")
