@@ -1,27 +1,39 @@
 """A persistent session table kept current as batches of zoned pings arrive.
 
 Anchors depend only on earlier pings, so a late ping at time t can change
-only the driver's sessions from the anchor at or before t onward. Each batch
-therefore restates, per affected driver, the suffix of sessions starting at
-``cut`` = the latest stored session start at or before the batch's earliest
-ping (or that ping itself), recomputed from the stored pings at or after
-``cut``; all other sessions are kept as they are.
-
-Storage is plain Parquet under one folder: ``pings/batch=<key>`` holds each
-batch's zoned pings and ``sessions/batch=<key>`` the whole session table
-after that batch. Both are written with overwrite for exactly that batch, so
-replaying a batch (after a failure or restart) leaves the same table.
+only the driver's sessions from the one that may cover t onward. Each batch
+restates, per affected driver, the sessions from ``cut`` on: the start of that
+session, or t itself. All other sessions are kept as they are.
+
+Storage is plain Parquet under one folder, by batch and by UTC day (counted
+from 1970-01-01): ``pings`` holds each batch's zoned pings, ``sessions`` the
+days whose sessions the batch changed, and ``days`` the list of these days. A day's
+sessions after some batch are those that the latest batch up to it wrote. So a batch
+reads the stored rows from its earliest ping's day on and writes only the days
+that change, however long the history. Each batch overwrites only its own
+folders; replaying it (after a failure or restart) leaves the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonepulse.operators.sessions import DEFAULT_LENGTH, sessionize
+from zonepulse.functions.timecols import micros
+from zonepulse.operators.sessions import DEFAULT_LENGTH, sessionize, to_micros
+from zonepulse.session import materialize
 
 SLIM = ["driver", "timestamp", "id_zone"]
 SESSION_COLUMNS = ["driver", "session_created_at", "id_zone", "count"]
+MICROS_PER_DAY = 86_400_000_000
+
+_PINGS = "driver string, timestamp timestamp, id_zone bigint, batch bigint, day bigint"
+_SESSIONS = "driver string, session_created_at timestamp, id_zone bigint, count int, batch bigint, day bigint"
+_DAYS = "day bigint, batch bigint"
+
+
+def _day(timestamp: str) -> Column:
+    return F.floor(micros(timestamp) / MICROS_PER_DAY).cast("bigint")
 
 
 class SessionStore:
@@ -30,15 +42,22 @@ class SessionStore:
         self.folder = folder.rstrip("/")
         self.length = length
 
-    def _pings_path(self, key) -> str:
-        return f"{self.folder}/pings/batch={key}"
+    def _write(self, rows: DataFrame, name: str, key: int) -> None:
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.folder}/{name}/batch={key}")
 
-    def _sessions_path(self, key) -> str:
-        return f"{self.folder}/sessions/batch={key}"
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
-    def sessions(self, key) -> DataFrame:
+    def _current(self, key: int) -> DataFrame:
+        """Sessions with their ``day`` after batch ``key``, read from each day's latest version only."""
+        days = self._stored("days", _DAYS).where(F.col("batch") <= key).groupBy("day").agg(F.max("batch").alias("batch"))
+        versions = [f"{r.batch}/{r.day}" for r in days.collect()]
+        version = F.concat_ws("/", F.col("batch").cast("string"), F.col("day").cast("string"))
+        return self._stored("sessions", _SESSIONS).where(version.isin(versions)).select(*SESSION_COLUMNS, "day")
+
+    def sessions(self, key: int) -> DataFrame:
         """The session table as it stood after batch ``key``."""
-        return self.spark.read.parquet(self._sessions_path(key))
+        return self._current(key).select(*SESSION_COLUMNS)
 
     def apply(self, batch: DataFrame, key: int, previous: int | None = None) -> DataFrame:
         """Merge ``batch`` (zoned pings) as batch ``key`` on top of batch ``previous``'s table.
@@ -46,38 +65,38 @@ class SessionStore:
         Keys are integers that grow with arrival (a date as yyyymmdd, or a
         micro-batch id).
         """
-        batch.select(*SLIM).write.mode("overwrite").parquet(self._pings_path(key))
-        fresh = self.spark.read.parquet(self._pings_path(key))
-        firsts = fresh.groupBy("driver").agg(F.min("timestamp").alias("_t"))
-        if previous is None:
-            old = None
-            cuts = firsts.select("driver", F.col("_t").alias("_cut"))
-        else:
-            old = self.sessions(previous)
-            before = (
-                old.join(firsts, "driver")
-                .filter(F.col("session_created_at") <= F.col("_t"))
-                .groupBy("driver")
-                .agg(F.max("session_created_at").alias("_a"))
-            )
-            cuts = firsts.join(before, "driver", "left").select(
-                "driver", F.coalesce("_a", "_t").alias("_cut")
-            )
+        length = to_micros(self.length)
+        self._write(batch.select(*SLIM, _day("timestamp").alias("day")), "pings", key)
         # Only batches up to this one count, so replaying an old batch sees
         # the pings it saw the first time.
-        stored = self.spark.read.parquet(f"{self.folder}/pings").filter(F.col("batch") <= F.lit(key)).select(*SLIM)
-        affected = stored.join(cuts, "driver").filter(
-            F.col("timestamp") >= F.col("_cut")
-        ).select(*SLIM)
-        restated = sessionize(affected, self.length).select(*SESSION_COLUMNS)
-        if old is None:
-            table = restated
+        stored = self._stored("pings", _PINGS).where(F.col("batch") <= key)
+        firsts = stored.where(F.col("batch") == key).groupBy("driver").agg(F.min(micros("timestamp")).alias("_t"))
+        earliest = firsts.agg(F.min("_t")).first()[0]
+        since = F.col("day") >= ((earliest or 0) - length) // MICROS_PER_DAY
+        if previous is None:
+            old = self.spark.createDataFrame([], _SESSIONS).select(*SESSION_COLUMNS, "day")
         else:
-            kept = (
-                old.join(cuts, "driver", "left")
-                .filter(F.col("_cut").isNull() | (F.col("session_created_at") < F.col("_cut")))
-                .select(*SESSION_COLUMNS)
-            )
-            table = kept.unionByName(restated)
-        table.write.mode("overwrite").parquet(self._sessions_path(key))
+            old = self._current(previous).where(since)
+        start = micros("session_created_at")
+        covering = (
+            old.join(firsts, "driver")
+            .where((start <= F.col("_t")) & (start >= F.col("_t") - length))
+            .groupBy("driver")
+            .agg(F.max(start).alias("_a"))
+        )
+        cuts = materialize(
+            self.spark, firsts.join(covering, "driver", "left").select("driver", F.coalesce("_a", "_t").alias("_cut"))
+        )
+        affected = stored.where(since).join(cuts, "driver").where(micros("timestamp") >= F.col("_cut")).select(*SLIM)
+        restated = sessionize(affected, self.length).select(*SESSION_COLUMNS, _day("session_created_at").alias("day"))
+        kept = old.join(cuts, "driver", "left").where(F.col("_cut").isNull() | (start < F.col("_cut"))).select(old["*"])
+        merged = materialize(self.spark, kept.unionByName(restated))
+        # A row that stands in one of the two tables only, changed values included, changes its day.
+        both = old.withColumn("_n", F.lit(-1)).unionByName(merged.withColumn("_n", F.lit(1)))
+        changed = both.groupBy(*SESSION_COLUMNS, "day").agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+        days = [r.day for r in changed.select("day").distinct().collect()]
+        self._write(merged.where(F.col("day").isin(days)), "sessions", key)
+        self.spark.createDataFrame([(d,) for d in days], "day bigint").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.folder}/days/batch={key}"
+        )
         return self.sessions(key)

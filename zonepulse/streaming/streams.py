@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from zonepulse.functions.timecols import micros
 from zonepulse.operators.ranking import top_driver_per_zone
 from zonepulse.operators.sessions import DEFAULT_LENGTH, to_micros
 from zonepulse.operators.spatial import map_to_zone, zone_index_for
+from zonepulse.operators.tracks import carry_forward_max, with_previous
 from zonepulse.sources import landing
 from zonepulse.streaming.session_store import SESSION_COLUMNS, SessionStore
 
@@ -114,6 +115,17 @@ def zone_sliding_counts(
     return spark.read.parquet(f"{folder}/counts/batch={keys[-1]}")
 
 
+def latest_before_arrival(pings: DataFrame) -> DataFrame:
+    """Per ``received_at``, the latest fix time among strictly earlier arrivals, in microseconds, as ``_seen``.
+
+    The pings are reduced to one row per arrival time first; running maxima over
+    these are built per hour and then joined up, so no task takes them all.
+    """
+    arrivals = pings.groupBy("received_at").agg(F.max(micros("timestamp")).alias("_max")).withColumn("_all", F.lit(0))
+    running = carry_forward_max(arrivals, "_all", ["received_at"], F.col("_max"), "_upto")
+    return with_previous(running, "_all", ["received_at"], ["_upto"]).select("received_at", F.col("prev__upto").alias("_seen"))
+
+
 def sessions_stream_watermark(
     spark: SparkSession, pings: DataFrame, zones: DataFrame, folder: str, checkpoint: str,
     lateness=dt.timedelta(hours=1), length=DEFAULT_LENGTH,
@@ -121,64 +133,69 @@ def sessions_stream_watermark(
     """Streaming sessions with a lateness bound; late pings go to a side table.
 
     A zoned ping is late when its fix time is more than ``lateness`` before
-    the latest fix time among zoned pings that arrived strictly earlier; the
-    progress so far is kept per batch under ``folder/progress``. A session
-    is emitted once its end falls before the bound, since no accepted ping
-    can change it then; what is still open is emitted when the stream ends.
-    Micro-batches must arrive in arrival order; the within-batch maximum is a
-    window over the batch, whose size the trigger bounds.
+    the latest fix time among zoned pings that arrived strictly earlier, in this
+    micro-batch or before. Micro-batches must come in arrival order; where one
+    ends between pings that arrived at the same time, these still don't
+    make each other late. ``folder/progress`` keeps, per batch, the last arrival
+    time, the latest fix time, and the latest among strictly earlier arrivals. A session
+    is emitted once its end falls before the bound that the last of these sets,
+    since no accepted ping can change it then; what is still open is
+    emitted when the stream ends.
     """
     index = zone_index_for(zones)
     store = SessionStore(spark, f"{folder}/store", length)
     late_us = to_micros(lateness)
     length_us = to_micros(length)
+    unknown = Row(max_us=None, last_us=None, before_us=None)
+
+    def progress(key: int | None) -> Row:
+        return unknown if key is None else spark.read.parquet(f"{folder}/progress/batch={key}").first()
 
     def batch(df: DataFrame, batch_id: int) -> None:
         earlier = [k for k in _batch_keys(spark, f"{folder}/progress") if k < batch_id]
-        prev_max = None
-        if earlier:
-            prev_max = spark.read.parquet(f"{folder}/progress/batch={earlier[-1]}").first()["max_us"]
-        zoned = map_to_zone(df.select(*PING_COLUMNS, "received_at"), zones, index)
-        r = micros("received_at")
-        w = Window.orderBy(r).rangeBetween(Window.unboundedPreceding, -1)
-        seen = F.greatest(F.max(micros("timestamp")).over(w), F.lit(prev_max).cast("bigint"))
-        marked = zoned.withColumn("_seen", seen).withColumn(
-            "_late", F.coalesce(micros("timestamp") < F.col("_seen") - late_us, F.lit(False))
-        ).cache()
+        previous = earlier[-1] if earlier else None
+        was = progress(previous)
+        zoned = map_to_zone(df.select(*PING_COLUMNS, "received_at"), zones, index).cache()
+        inherited = F.when(micros("received_at") > F.lit(was.last_us), F.lit(was.max_us)).otherwise(F.lit(was.before_us))
+        marked = (
+            zoned.join(latest_before_arrival(zoned), "received_at")
+            .withColumn("_seen", F.greatest("_seen", inherited.cast("bigint")))
+            .withColumn("_late", F.coalesce(micros("timestamp") < F.col("_seen") - late_us, F.lit(False)))
+            .cache()
+        )
         marked.filter("_late").drop("_late", "_seen").write.mode("overwrite").parquet(f"{folder}/late/batch={batch_id}")
         kept = marked.filter(~F.col("_late"))
-        prev_session_key = earlier[-1] if earlier else None
-        table = store.apply(kept.select("driver", "timestamp", "id_zone"), batch_id, prev_session_key)
-        new_max = marked.agg(F.max(micros("timestamp"))).first()[0]
-        cur_max = max(x for x in (prev_max, new_max) if x is not None) if (prev_max or new_max) else None
+        table = store.apply(kept.select("driver", "timestamp", "id_zone"), batch_id, previous)
+        last = F.max(F.struct(micros("received_at").alias("at"), "_seen"))
+        new = marked.agg(F.max(micros("timestamp")).alias("max_us"), last.alias("last")).first()
+        now = was
+        if new.last is not None:
+            now = Row(max_us=max(new.max_us, was.max_us or new.max_us), last_us=new.last.at, before_us=new.last._seen)
         marked.unpersist()
-        spark.createDataFrame([(cur_max,)], "max_us bigint").write.mode("overwrite").parquet(
+        zoned.unpersist()
+        spark.createDataFrame([tuple(now)], "max_us bigint, last_us bigint, before_us bigint").write.mode("overwrite").parquet(
             f"{folder}/progress/batch={batch_id}"
         )
-        if cur_max is None:
+        if now.before_us is None:
             return
-        bound = cur_max - late_us
-        before = (prev_max - late_us) if prev_max is not None else None
         end = micros("session_created_at") + length_us
-        final = table.filter(end <= bound)
-        if before is not None:
-            final = final.filter(end > before)
+        final = table.filter(end <= now.before_us - late_us)
+        if was.before_us is not None:
+            final = final.filter(end > was.before_us - late_us)
         final.write.mode("overwrite").parquet(f"{folder}/emitted/batch={batch_id}")
 
     _run(pings.writeStream.foreachBatch(batch), checkpoint)
     keys = _batch_keys(spark, f"{folder}/progress")
     if not keys:
         return spark.createDataFrame([], "driver string, session_created_at timestamp, id_zone bigint, count int")
-    last_max = spark.read.parquet(f"{folder}/progress/batch={keys[-1]}").first()["max_us"]
+    bound = progress(keys[-1]).before_us
     if _batch_keys(spark, f"{folder}/emitted"):
         emitted = spark.read.parquet(f"{folder}/emitted").select(*SESSION_COLUMNS)
     else:
         emitted = spark.createDataFrame([], "driver string, session_created_at timestamp, id_zone bigint, count int")
-    if last_max is None:
-        return emitted
-    still_open = store.sessions(keys[-1]).filter(
-        micros("session_created_at") + length_us > F.lit(last_max - late_us)
-    )
+    still_open = store.sessions(keys[-1])
+    if bound is not None:
+        still_open = still_open.filter(micros("session_created_at") + length_us > F.lit(bound - late_us))
     return emitted.unionByName(still_open.select(*SESSION_COLUMNS))
 
 
