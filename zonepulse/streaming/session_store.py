@@ -6,9 +6,10 @@ restates, per affected driver, the sessions from ``cut`` on: the start of that
 session, or t itself. All other sessions are kept as they are.
 
 Storage is plain Parquet under one folder, by batch and by UTC day (counted
-from 1970-01-01): ``pings`` holds each batch's zoned pings, ``sessions`` the
-days whose sessions the batch changed, and ``days`` the list of these days. A day's
-sessions after some batch are those that the latest batch up to it wrote. So a batch
+from 1970-01-01): ``pings`` holds each batch's zoned pings and ``sessions`` the
+days whose sessions the batch changed, each with one row of nulls that keeps the day on
+record when no session is left. A day's sessions after some batch are those
+that the latest batch up to it wrote; the folders' names tell which. So a batch
 reads the stored rows from its earliest ping's day on and writes only the days
 that change, however long the history. Each batch overwrites only its own
 folders; replaying it (after a failure or restart) leaves the same table.
@@ -29,7 +30,6 @@ MICROS_PER_DAY = 86_400_000_000
 
 _PINGS = "driver string, timestamp timestamp, id_zone bigint, batch bigint, day bigint"
 _SESSIONS = "driver string, session_created_at timestamp, id_zone bigint, count int, batch bigint, day bigint"
-_DAYS = "day bigint, batch bigint"
 
 
 def _day(timestamp: str) -> Column:
@@ -50,10 +50,20 @@ class SessionStore:
 
     def _current(self, key: int) -> DataFrame:
         """Sessions with their ``day`` after batch ``key``, read from each day's latest version only."""
-        days = self._stored("days", _DAYS).where(F.col("batch") <= key).groupBy("day").agg(F.max("batch").alias("batch"))
-        versions = [f"{r.batch}/{r.day}" for r in days.collect()]
+        latest = {}
+        for batch, day in sorted(self._session_days()):
+            if batch <= key:
+                latest[day] = batch
         version = F.concat_ws("/", F.col("batch").cast("string"), F.col("day").cast("string"))
-        return self._stored("sessions", _SESSIONS).where(version.isin(versions)).select(*SESSION_COLUMNS, "day")
+        stored = self._stored("sessions", _SESSIONS).where(version.isin([f"{b}/{d}" for d, b in latest.items()]))
+        return stored.where(F.col("driver").isNotNull()).select(*SESSION_COLUMNS, "day")
+
+    def _session_days(self) -> list[tuple[int, int]]:
+        """Each batch and day with a folder of sessions (a listing, no data read)."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/sessions/batch=*/day=*")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        number = lambda path: int(path.getName().split("=")[1])
+        return [(number(f.getPath().getParent()), number(f.getPath())) for f in found or []]
 
     def sessions(self, key: int) -> DataFrame:
         """The session table as it stood after batch ``key``."""
@@ -84,9 +94,7 @@ class SessionStore:
             .groupBy("driver")
             .agg(F.max(start).alias("_a"))
         )
-        cuts = materialize(
-            self.spark, firsts.join(covering, "driver", "left").select("driver", F.coalesce("_a", "_t").alias("_cut"))
-        )
+        cuts = firsts.join(covering, "driver", "left").select("driver", F.coalesce("_a", "_t").alias("_cut"))
         affected = stored.where(since).join(cuts, "driver").where(micros("timestamp") >= F.col("_cut")).select(*SLIM)
         restated = sessionize(affected, self.length).select(*SESSION_COLUMNS, _day("session_created_at").alias("day"))
         kept = old.join(cuts, "driver", "left").where(F.col("_cut").isNull() | (start < F.col("_cut"))).select(old["*"])
@@ -95,8 +103,8 @@ class SessionStore:
         both = old.withColumn("_n", F.lit(-1)).unionByName(merged.withColumn("_n", F.lit(1)))
         changed = both.groupBy(*SESSION_COLUMNS, "day").agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
         days = [r.day for r in changed.select("day").distinct().collect()]
-        self._write(merged.where(F.col("day").isin(days)), "sessions", key)
-        self.spark.createDataFrame([(d,) for d in days], "day bigint").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.folder}/days/batch={key}"
+        records = self.spark.range(1).select(
+            *[F.lit(None).alias(c) for c in SESSION_COLUMNS], F.explode(F.lit(days).cast("array<bigint>")).alias("day")
         )
+        self._write(merged.where(F.col("day").isin(days)).unionByName(records), "sessions", key)
         return self.sessions(key)
