@@ -45,25 +45,24 @@ class SessionStore:
     def _write(self, rows: DataFrame, name: str, key: int) -> None:
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.folder}/{name}/batch={key}")
 
-    def _stored(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-
-    def _current(self, key: int) -> DataFrame:
-        """Sessions with their ``day`` after batch ``key``, read from each day's latest version only."""
-        latest = {}
-        for batch, day in sorted(self._session_days()):
-            if batch <= key:
-                latest[day] = batch
-        version = F.concat_ws("/", F.col("batch").cast("string"), F.col("day").cast("string"))
-        stored = self._stored("sessions", _SESSIONS).where(version.isin([f"{b}/{d}" for d, b in latest.items()]))
-        return stored.where(F.col("driver").isNotNull()).select(*SESSION_COLUMNS, "day")
-
-    def _session_days(self) -> list[tuple[int, int]]:
-        """Each batch and day with a folder of sessions (a listing, no data read)."""
-        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/sessions/batch=*/day=*")
+    def _folders(self, name: str) -> list[tuple[int, int]]:
+        """Each batch and day with a folder under ``name``, in order (a listing, no data read)."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}/batch=*/day=*")
         found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
         number = lambda path: int(path.getName().split("=")[1])
-        return [(number(f.getPath().getParent()), number(f.getPath())) for f in found or []]
+        return sorted((number(f.getPath().getParent()), number(f.getPath())) for f in found or [])
+
+    def _stored(self, name: str, schema: str, folders: list[tuple[int, int]]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        base = f"{self.folder}/{name}"
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/batch={b}/day={d}" for b, d in folders])
+
+    def _current(self, key: int, since: float = float("-inf")) -> DataFrame:
+        """Sessions from day ``since`` on after batch ``key``, read from each day's latest version only."""
+        latest = {day: batch for batch, day in self._folders("sessions") if batch <= key and day >= since}
+        stored = self._stored("sessions", _SESSIONS, [(batch, day) for day, batch in latest.items()])
+        return stored.where(F.col("driver").isNotNull()).select(*SESSION_COLUMNS, "day")
 
     def sessions(self, key: int) -> DataFrame:
         """The session table as it stood after batch ``key``."""
@@ -79,14 +78,16 @@ class SessionStore:
         self._write(batch.select(*SLIM, _day("timestamp").alias("day")), "pings", key)
         # Only batches up to this one count, so replaying an old batch sees
         # the pings it saw the first time.
-        stored = self._stored("pings", _PINGS).where(F.col("batch") <= key)
-        firsts = stored.where(F.col("batch") == key).groupBy("driver").agg(F.min(micros("timestamp")).alias("_t"))
+        folders = [(b, d) for b, d in self._folders("pings") if b <= key]
+        fresh = self._stored("pings", _PINGS, [(b, d) for b, d in folders if b == key])
+        firsts = fresh.groupBy("driver").agg(F.min(micros("timestamp")).alias("_t"))
         earliest = firsts.agg(F.min("_t")).first()[0]
-        since = F.col("day") >= ((earliest or 0) - length) // MICROS_PER_DAY
+        since = float("inf") if earliest is None else (earliest - length) // MICROS_PER_DAY
+        stored = self._stored("pings", _PINGS, [(b, d) for b, d in folders if d >= since])
         if previous is None:
             old = self.spark.createDataFrame([], _SESSIONS).select(*SESSION_COLUMNS, "day")
         else:
-            old = self._current(previous).where(since)
+            old = self._current(previous, since)
         start = micros("session_created_at")
         covering = (
             old.join(firsts, "driver")
@@ -95,7 +96,7 @@ class SessionStore:
             .agg(F.max(start).alias("_a"))
         )
         cuts = firsts.join(covering, "driver", "left").select("driver", F.coalesce("_a", "_t").alias("_cut"))
-        affected = stored.where(since).join(cuts, "driver").where(micros("timestamp") >= F.col("_cut")).select(*SLIM)
+        affected = stored.join(cuts, "driver").where(micros("timestamp") >= F.col("_cut")).select(*SLIM)
         restated = sessionize(affected, self.length).select(*SESSION_COLUMNS, _day("session_created_at").alias("day"))
         kept = old.join(cuts, "driver", "left").where(F.col("_cut").isNull() | (start < F.col("_cut"))).select(old["*"])
         merged = materialize(self.spark, kept.unionByName(restated))
