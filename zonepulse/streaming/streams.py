@@ -199,13 +199,17 @@ def sessions_stream_watermark(
     return emitted.unionByName(still_open.select(*SESSION_COLUMNS))
 
 
-def landed_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed text files under ``landing_dir`` as a stream of whole files (path, content)."""
+def landed_file_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """Landed text files under ``landing_dir`` as a stream of whole files (path, content).
+
+    A micro-batch takes files of ``bytes_per_batch`` in all, and one file at least. Landed files
+    are small, so their number would make many micro-batches with little work each.
+    """
     return (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(landing_dir)
         .select(F.col("_metadata.file_path").alias("file"), "value")
     )
