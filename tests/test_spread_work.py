@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from zonepulse.functions.geometry import clearly_beside, segment_contact
 from zonepulse.streaming import streams
 
 
@@ -17,3 +20,15 @@ def test_small_landed_files_share_a_micro_batch(spark, tmp_path):
 
     assert ingest("together") == (5, 1)
     assert ingest("apart", bytes_per_batch=1) == (5, 5)
+
+
+def test_segments_clearly_beside_an_edge_never_touch_it(spark):
+    corners = [(float(x), float(y)) for x in (0, 1, 3) for y in (0, 1, 2)]
+    rows = [(*p, *q) for p in corners for q in corners if p != q]
+    edge = F.struct(*[F.lit(v).alias(k) for k, v in {"ax": 0.0, "ay": 0.0, "cx": 2.0, "cy": 2.0}.items()])
+    ends = [F.col(c) for c in ("px", "py", "qx", "qy")]
+    found = spark.createDataFrame(rows, "px double, py double, qx double, qy double").select(
+        clearly_beside(*ends, edge).alias("beside"), segment_contact(*ends, edge).alias("kind")
+    ).collect()
+    assert not [r for r in found if r.beside and r.kind]
+    assert sum(r.beside for r in found) > 10
