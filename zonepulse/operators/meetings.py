@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.geometry import EARTH_RADIUS_KM, haversine_km
@@ -14,7 +14,7 @@ from zonepulse.operators.sessions import to_micros
 from zonepulse.operators.tracks import fixes_in_range
 
 # A cell's side in multiples of the reach: larger cells copy fewer pings, smaller ones compare fewer.
-CELL_REACHES = 4
+CELL_REACHES = 6
 
 
 def drivers_together(pings: DataFrame, reach_km: float = 0.1, window=dt.timedelta(seconds=60)) -> DataFrame:
@@ -26,7 +26,9 @@ def drivers_together(pings: DataFrame, reach_km: float = 0.1, window=dt.timedelt
 
     Positions are taken as points in space and put in cubes, times in slots, so that
     poles and the date line need no care. Each ping lies in its own cell, and copies of it in
-    the few cells within reach; an equality join on cells finds each pair once. Since
+    the few cells within reach at its time or later; an equality join on cells finds each pair once, from its
+    earlier ping. Cells go by one hash: a ping has one copy per hash, so that equal hashes of two cells
+    repeat no pair. Since
     cells end with their time slot, a place where cars always wait spreads over many, and
     adaptive execution splits those that are still crowded. Meetings are counted before
     the pairs are shuffled, so one busy pair isn't gathered in one task.
@@ -49,19 +51,32 @@ def drivers_together(pings: DataFrame, reach_km: float = 0.1, window=dt.timedelt
         F.col("latitude").alias("lat_b"),
         F.col("longitude").alias("lng_b"),
         F.col("t").alias("t_b"),
-        *[cell_of(F.col(k), k).alias(f"c{k}") for k in place],
+        F.xxhash64(*[cell_of(F.col(k), k) for k in place]).alias("cell"),
     )
     near = fixes.select("driver", "latitude", "longitude", F.col("t").alias("t_a"), "x", "y", "z", "t")
-    for k in place:
-        cells = F.sequence(cell_of(F.col(k) - reaches[k], k), cell_of(F.col(k) + reaches[k], k))
-        near = near.select("*", F.explode(cells).alias(f"c{k}"))
-    near = near.select(F.col("driver").alias("driver_a"), "latitude", "longitude", "t_a", *[f"c{k}" for k in place])
-    met = near.join(own, [f"c{k}" for k in place]).where(
-        (F.col("driver_a") < F.col("driver_b"))
-        & (F.abs(F.col("t_a") - F.col("t_b")) <= window_us)
+    along = {
+        k: F.sequence(cell_of(F.col(k) - (0 if k == "t" else reaches[k]), k), cell_of(F.col(k) + reaches[k], k)) for k in place
+    }
+
+    def hashes_from(cell: list) -> Column:
+        """Hashes of all cells within reach whose first numbers are ``cell``."""
+        if len(cell) == len(along):
+            return F.array(F.xxhash64(*cell))
+        return F.flatten(F.transform(list(along.values())[len(cell)], lambda i: hashes_from([*cell, i])))
+
+    hashes = F.array_distinct(hashes_from([]))
+    near = near.select(F.col("driver").alias("driver_a"), "latitude", "longitude", "t_a", F.explode(hashes).alias("cell"))
+    later = F.col("t_b") - F.col("t_a")
+    met = near.join(own, "cell").where(
+        (F.col("driver_a") != F.col("driver_b"))
+        & ((later > 0) | ((later == 0) & (F.col("driver_a") < F.col("driver_b"))))
+        & (later <= window_us)
         & (haversine_km("latitude", "longitude", "lat_b", "lng_b") <= reach_km)
     )
-    first, last = F.least("t_a", "t_b"), F.greatest("t_a", "t_b")
+    first, last = F.col("t_a"), F.col("t_b")
+    met = met.select(
+        F.least("driver_a", "driver_b").alias("driver_a"), F.greatest("driver_a", "driver_b").alias("driver_b"), "t_a", "t_b"
+    )
     by_day = met.groupBy("driver_a", "driver_b", utc_date(F.timestamp_micros(first)).alias("day")).agg(
         F.count("*").alias("n"), F.min(first).alias("first"), F.max(last).alias("last")
     )
