@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from zonepulse.functions.geometry import clearly_beside, segment_contact
+from zonepulse.operators.sessions import assign_sessions
 from zonepulse.streaming import streams
 
 
@@ -32,3 +33,9 @@ def test_segments_clearly_beside_an_edge_never_touch_it(spark):
     ).collect()
     assert not [r for r in found if r.beside and r.kind]
     assert sum(r.beside for r in found) > 10
+
+
+def test_sessions_sort_pings_once_per_pass(spark):
+    pings = spark.range(10).select(F.lit("a").alias("driver"), F.timestamp_seconds("id").alias("timestamp"))
+    plan = assign_sessions(pings)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
