@@ -202,15 +202,11 @@ def zone_transitions(zoned: DataFrame, max_gap=dt.timedelta(minutes=30)) -> Data
 def session_gap_sessions(zoned: DataFrame, max_gap=dt.timedelta(minutes=30), length=dt.timedelta(minutes=10)) -> DataFrame:
     """Shifts (runs without a gap over ``max_gap``) beside the anchored sessions inside them."""
     gap_us = to_micros(max_gap)
-    z = assign_sessions(zoned.select("driver", "timestamp", "id_zone"), length)
-    prev = with_previous(z.select("driver", "timestamp").distinct(), "driver", ["timestamp"], ["timestamp"])
-    starts = prev.filter(
-        F.col("prev_timestamp").isNull() | (micros("timestamp") - micros("prev_timestamp") > gap_us)
-    ).select(F.col("driver").alias("_d"), F.col("timestamp").alias("_start"))
-    marked = z.join(starts, (F.col("driver") == F.col("_d")) & (F.col("timestamp") == F.col("_start")), "left").select(
-        "driver", "timestamp", "session_created_at", "_start"
-    )
-    labelled = carry_forward_max(marked, "driver", ["timestamp"], F.col("_start"), "shift_start")
+    z = assign_sessions(zoned.select("driver", "timestamp"), length)
+    prev = with_previous(z, "driver", ["timestamp"], ["timestamp"])
+    # Of pings at one time, one follows the gap; the others see its start, as equal times share their running maximum.
+    start = F.col("prev_timestamp").isNull() | (micros("timestamp") - micros("prev_timestamp") > gap_us)
+    labelled = carry_forward_max(prev, "driver", ["timestamp"], F.when(start, F.col("timestamp")), "shift_start")
     return labelled.groupBy("driver", "shift_start").agg(
         F.max("timestamp").alias("shift_end"),
         F.count(F.lit(1)).alias("n_pings"),
