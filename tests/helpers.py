@@ -90,3 +90,9 @@ def scans_of(df, table: str) -> int:
         name == "FileSourceScanExec" and f"{table}.parquet" in node.toString()
         for name, node in _nodes(df._jdf.queryExecution().executedPlan())
     )
+
+
+def nodes_of(df) -> list[str]:
+    """Names of the plan nodes that running ``df`` takes."""
+    df.collect()
+    return [name for name, _ in _nodes(df._jdf.queryExecution().executedPlan())]

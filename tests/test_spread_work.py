@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from helpers import nodes_of
 from pyspark.sql import functions as F
 
 from zonepulse.functions.geometry import clearly_beside, segment_contact
+from zonepulse.operators import models
 from zonepulse.operators.sessions import assign_sessions
 from zonepulse.streaming import streams
 
@@ -39,3 +41,23 @@ def test_sessions_sort_pings_once_per_pass(spark):
     pings = spark.range(10).select(F.lit("a").alias("driver"), F.timestamp_seconds("id").alias("timestamp"))
     plan = assign_sessions(pings)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_anomaly_scores_send_pings_once_and_give_copies_one_speed(spark, tmp_path):
+    # Made-up fixes: one driver moves, and each fix was sent three times, across a full hour.
+    seconds = F.floor(F.col("id") / 3) * 60 + 3300
+    pings = spark.range(30).select(
+        F.lit("a").alias("driver"),
+        F.timestamp_seconds(seconds).alias("timestamp"),
+        (F.lit(1.0) + F.pow(F.floor(F.col("id") / 3), F.lit(2)) / 1000).alias("latitude"),
+        F.lit(2.0).alias("longitude"),
+        F.timestamp_seconds(seconds + F.col("id") % 3).alias("received_at"),
+    )
+    pings.write.parquet(str(tmp_path / "pings"))
+    scores = models.ping_anomaly_scores(spark, spark.read.parquet(str(tmp_path / "pings")))
+    fixes = scores.groupBy("timestamp").agg(F.count("*").alias("n"), F.collect_set("speed_kmh").alias("speeds"))
+    found = [(r.n, r.speeds) for r in fixes.orderBy("timestamp").collect()]
+    assert [n for n, _ in found] == [3] * 10
+    assert [len(speeds) for _, speeds in found] == [0] + [1] * 9
+    assert all(a[0] < b[0] for (_, a), (_, b) in zip(found[1:], found[2:]))
+    assert nodes_of(scores).count("ShuffleExchangeExec") <= 3

@@ -37,19 +37,23 @@ def _by_bucket(df: DataFrame, key: str, ts: str, bucket_us: int) -> DataFrame:
 
 
 def with_previous(
-    df: DataFrame, key: str, order: list[str], carry: list[str], bucket_us: int = BUCKET
+    df: DataFrame, key: str, order: list[str], carry: list[str], bucket_us: int = BUCKET, skip_copies: bool = False
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the value on the previous row of
     the same ``key`` in ``order`` (whose first column is a timestamp); null on a
-    key's first row. ``order`` should be a total order within each key.
+    key's first row. ``order`` should be a total order within each key; with
+    ``skip_copies`` rows may repeat in it, and copies share the row before them all.
     """
     b = _by_bucket(df, key, order[0], bucket_us)
     w_in = Window.partitionBy(key, "_b").orderBy(*order)
-    inner = b.select(
-        "*",
-        (F.row_number().over(w_in) == 1).alias("_first"),
-        *[F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry],
-    )
+    if skip_copies:
+        b_ranked = b.withColumn("_rank", F.dense_rank().over(w_in))
+        before = Window.partitionBy(key, "_b").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
+        lags = [F.last(c).over(before).alias(f"_lag_{c}") for c in carry]
+        inner = b_ranked.select(*b.columns, (F.col("_rank") == 1).alias("_first"), *lags)
+    else:
+        lags = [F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry]
+        inner = b.select("*", (F.row_number().over(w_in) == 1).alias("_first"), *lags)
     # The struct takes every column, so both branches read the same shuffled rows.
     rest = [c for c in df.columns if c not in order]
     last = b.groupBy(key, "_b").agg(F.max(F.struct(*order, *rest)).alias("_last"))
