@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from helpers import nodes_of
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from zonepulse.functions.geometry import clearly_beside, segment_contact
@@ -61,3 +62,13 @@ def test_anomaly_scores_send_pings_once_and_give_copies_one_speed(spark, tmp_pat
     assert [len(speeds) for _, speeds in found] == [0] + [1] * 9
     assert all(a[0] < b[0] for (_, a), (_, b) in zip(found[1:], found[2:]))
     assert nodes_of(scores).count("ShuffleExchangeExec") <= 3
+
+
+def test_clustering_gives_each_task_a_number_of_positions(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 20)
+    parts, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, data: parts.append(data.rdd.getNumPartitions()) or fit(self, data))
+    positions = spark.range(0, 200, 1, 1).select((F.col("id") % 10).cast("double").alias("latitude"), F.lit(2.0).alias("longitude"))
+    centres = models.hotspot_kmeans(positions, k=3)
+    assert centres.agg(F.sum("n_pings")).first()[0] == 200
+    assert parts == [10]
