@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from zonepulse.functions.geometry import clearly_beside, segment_contact
 from zonepulse.operators import models
 from zonepulse.operators.sessions import assign_sessions
+from zonepulse.operators.spatial import segment_zone_edges
+from zonepulse.operators.tracks import driver_legs, zone_crossing_counts
 from zonepulse.streaming import streams
 
 
@@ -38,6 +40,41 @@ def test_segments_clearly_beside_an_edge_never_touch_it(spark):
     assert sum(r.beside for r in found) > 10
 
 
+def test_crossing_lookup_fits_methods_that_the_jvm_compiles(spark):
+    legs = spark.range(3).select(
+        F.lit("a").alias("driver"), F.timestamp_seconds("id").alias("from_ts"), F.timestamp_seconds(F.col("id") + 1).alias("to_ts"),
+        F.lit(-1.0).alias("x0"), F.lit(0.5).alias("y0"), (F.col("id") + 0.5).alias("x1"), F.lit(0.5).alias("y1"),
+    )
+    ring = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0), (0.0, 0.0)]
+    zones = spark.createDataFrame([(7, ring)], "id_zone bigint, polygon array<struct<lat: double, lng: double>>")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = segment_zone_edges(legs, zones)
+        stages = found._jdf.queryExecution().debug().codegenToSeq()
+        joins = [s for s in (stages.apply(i) for i in range(stages.size())) if "BroadcastHashJoin" in s._1()]
+        assert joins and all(s._3().maxMethodCodeSize() < 8000 for s in joins)
+        counts = zone_crossing_counts(found)
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "lambda" in line]
+        assert [tuple(r) for r in counts.collect()] == [(7, 3, 5, 1)]
+        assert sorted((r.x1, r.kind) for r in found.collect()) == [(0.5, "cross"), (1.5, "cross"), (1.5, "cross"), (2.5, "cross"), (2.5, "cross")]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_driver_legs_send_pings_once_and_skip_copies(spark, tmp_path):
+    # Made-up fixes: a driver moves every half hour, and each fix was sent three times.
+    step = F.floor(F.col("id") / 3)
+    pings = spark.range(12).select(
+        F.lit("a").alias("driver"), F.timestamp_seconds(step * 1800).alias("timestamp"),
+        step.cast("double").alias("latitude"), F.lit(2.0).alias("longitude"),
+    )
+    pings.write.parquet(str(tmp_path / "pings"))
+    legs = driver_legs(spark.read.parquet(str(tmp_path / "pings")))
+    assert sorted((r.y0, r.y1) for r in legs.collect()) == [(0.0, 1.0), (1.0, 2.0), (2.0, 3.0)]
+    assert nodes_of(legs).count("ShuffleExchangeExec") <= 2
+
+
 def test_sessions_sort_pings_once_per_pass(spark):
     pings = spark.range(10).select(F.lit("a").alias("driver"), F.timestamp_seconds("id").alias("timestamp"))
     plan = assign_sessions(pings)._jdf.queryExecution().executedPlan().toString()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.functions.geometry import haversine_km
+from zonepulse.functions.rows import keep_where
 from zonepulse.functions.timecols import MICROS_PER_HOUR, micros, seconds_between, utc_date
 from zonepulse.operators.cleaning import clean_pings, finite_position
 from zonepulse.operators.sessions import assign_sessions, to_micros
@@ -89,22 +90,20 @@ def carry_forward_max(
     return j.select(*df.columns, F.greatest("_in", "_before").alias(name))
 
 
-def _fixes(pings: DataFrame, in_range: bool) -> DataFrame:
-    """Valid pings with finite coordinates, equal (driver, time, position) collapsed."""
+def _fixes(pings: DataFrame) -> DataFrame:
+    """``driver, timestamp, latitude, longitude`` of valid pings with finite coordinates; copies stay."""
     require(pings, PING_SPEC, "pings")
-    p = clean_pings(pings).filter(finite_position())
-    if in_range:
-        p = p.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-    return p.select("driver", "timestamp", "latitude", "longitude").distinct()
+    return clean_pings(pings).filter(finite_position()).select("driver", "timestamp", "latitude", "longitude")
 
 
 def fixes_in_range(pings: DataFrame) -> DataFrame:
     """Distinct ``driver, timestamp, latitude, longitude`` of valid pings with coordinates that exist on Earth."""
-    return _fixes(pings, in_range=True)
+    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return _fixes(pings).filter(on_earth).distinct()
 
 
-def _pairs(pings: DataFrame, in_range: bool = True) -> DataFrame:
-    f = _fixes(pings, in_range)
+def _pairs(pings: DataFrame) -> DataFrame:
+    f = fixes_in_range(pings)
     prev = with_previous(f, "driver", ["timestamp", "latitude", "longitude"], ["timestamp", "latitude", "longitude"])
     return prev.filter(F.col("prev_timestamp").isNotNull()).select(
         "driver",
@@ -272,11 +271,11 @@ def driver_legs(pings: DataFrame) -> DataFrame:
     """Each driver's legs between consecutive distinct valid finite fixes.
 
     Fixes are ordered by time, then latitude, then longitude; equal fixes
-    collapse and legs of zero length are skipped.
+    collapse and legs of zero length are skipped. Copies follow each other in this
+    order, so the legs between them have no length and need no separate step.
     """
-    f = _fixes(pings, in_range=False)
     order = ["timestamp", "latitude", "longitude"]
-    prev = with_previous(f, "driver", order, order)
+    prev = with_previous(_fixes(pings), "driver", order, order)
     moved = ~((F.col("prev_latitude") == F.col("latitude")) & (F.col("prev_longitude") == F.col("longitude")))
     return prev.filter(F.col("prev_timestamp").isNotNull() & moved).select(
         "driver",
@@ -299,7 +298,8 @@ def boundary_crossings(pings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_crossing_counts(crossings: DataFrame) -> DataFrame:
     """Per zone: legs properly crossing its ring, crossing rows and distinct drivers."""
-    c = crossings.filter(F.col("kind") == "cross")
+    # An ordinary filter would move the exact test into the lookup of edges and run it for every candidate.
+    c = keep_where(crossings, F.col("kind") == "cross")
     return c.groupBy("id_zone").agg(
         F.countDistinct("driver", "from_ts", "to_ts").alias("n_legs"),
         F.count(F.lit(1)).alias("n_crossings"),
