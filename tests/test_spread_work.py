@@ -6,6 +6,7 @@ from helpers import nodes_of
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
+from zonepulse import session
 from zonepulse.functions.geometry import clearly_beside, segment_contact
 from zonepulse.operators import models
 from zonepulse.operators.sessions import assign_sessions
@@ -109,3 +110,16 @@ def test_clustering_gives_each_task_a_number_of_positions(spark, monkeypatch):
     centres = models.hotspot_kmeans(positions, k=3)
     assert centres.agg(F.sum("n_pings")).first()[0] == 200
     assert parts == [10]
+
+
+def test_sessions_of_large_tables_get_more_tasks(spark, tmp_path, monkeypatch):
+    made_up = spark.range(2000).select(F.format_string("d%d", F.col("id") % 40).alias("driver"), F.timestamp_seconds("id").alias("timestamp"))
+    made_up.write.parquet(str(tmp_path / "pings"))
+    pings = spark.read.parquet(str(tmp_path / "pings"))
+
+    def tasks():
+        return assign_sessions(pings).select(F.spark_partition_id()).distinct().count()
+
+    assert tasks() == 1
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 100)
+    assert tasks() > 4
