@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from helpers import nodes_of
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from zonepulse import session
 from zonepulse.functions.geometry import clearly_beside, segment_contact
-from zonepulse.operators import models
+from zonepulse.operators import models, tracks
 from zonepulse.operators.sessions import assign_sessions
 from zonepulse.operators.spatial import segment_zone_edges
 from zonepulse.operators.tracks import driver_legs, zone_crossing_counts
@@ -123,3 +125,16 @@ def test_sessions_of_large_tables_get_more_tasks(spark, tmp_path, monkeypatch):
     assert tasks() == 1
     monkeypatch.setattr(session, "BYTES_PER_TASK", 100)
     assert tasks() > 4
+
+
+def test_shifts_are_put_together_from_sessions(spark, monkeypatch):
+    seen, previous = [], tracks.with_previous
+    monkeypatch.setattr(tracks, "with_previous", lambda df, *args: seen.append(df.count()) or previous(df, *args))
+    # Made-up pings: one a minute in two shifts of an hour, two hours apart.
+    seconds = F.col("id") * 60 + F.floor(F.col("id") / 60) * 7200
+    pings = spark.range(120).select(F.lit("a").alias("driver"), F.timestamp_seconds(seconds).alias("timestamp"))
+    shifts = tracks.session_gap_sessions(pings).collect()
+    assert [(r.n_pings, r.n_anchored, r.shift_end - r.shift_start) for r in shifts] == [(60, 6, dt.timedelta(minutes=59))] * 2
+    assert seen == [12]
+    short = tracks.session_gap_sessions(pings, max_gap=dt.timedelta(seconds=30)).collect()
+    assert [(r.n_pings, r.n_anchored) for r in short] == [(1, 1)] * 120

@@ -205,14 +205,18 @@ def zone_transitions(zoned: DataFrame, max_gap=dt.timedelta(minutes=30)) -> Data
 def session_gap_sessions(zoned: DataFrame, max_gap=dt.timedelta(minutes=30), length=dt.timedelta(minutes=10)) -> DataFrame:
     """Shifts (runs without a gap over ``max_gap``) beside the anchored sessions inside them."""
     gap_us = to_micros(max_gap)
-    z = assign_sessions(zoned.select("driver", "timestamp"), length)
-    prev = with_previous(z, "driver", ["timestamp"], ["timestamp"])
-    # Of pings at one time, one follows the gap; the others see its start, as equal times share their running maximum.
-    start = F.col("prev_timestamp").isNull() | (micros("timestamp") - micros("prev_timestamp") > gap_us)
-    labelled = carry_forward_max(prev, "driver", ["timestamp"], F.when(start, F.col("timestamp")), "shift_start")
+    # A gap as long as a session always ends it, so shifts consist of whole sessions, which are far fewer than
+    # pings. Shorter gaps can split a session; then its times are looked at one by one.
+    split = ["timestamp"] if gap_us < to_micros(length) else []
+    parts = assign_sessions(zoned.select("driver", "timestamp"), length).groupBy("driver", "session_created_at", *split).agg(
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), F.count(F.lit(1)).alias("n")
+    ).select("driver", "session_created_at", "start", "end", "n")
+    prev = with_previous(parts, "driver", ["start"], ["end"])
+    after_gap = F.col("prev_end").isNull() | (micros("start") - micros("prev_end") > gap_us)
+    labelled = carry_forward_max(prev, "driver", ["start"], F.when(after_gap, F.col("start")), "shift_start")
     return labelled.groupBy("driver", "shift_start").agg(
-        F.max("timestamp").alias("shift_end"),
-        F.count(F.lit(1)).alias("n_pings"),
+        F.max("end").alias("shift_end"),
+        F.sum("n").alias("n_pings"),
         F.countDistinct("session_created_at").alias("n_anchored"),
     )
 
