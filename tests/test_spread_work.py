@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonepulse import session
 from zonepulse.functions.geometry import clearly_beside, segment_contact
-from zonepulse.operators import models, tracks
+from zonepulse.operators import early_leaders, models, tracks
 from zonepulse.operators.sessions import assign_sessions
 from zonepulse.operators.spatial import segment_zone_edges
 from zonepulse.operators.tracks import driver_legs, zone_crossing_counts
@@ -138,3 +138,17 @@ def test_shifts_are_put_together_from_sessions(spark, monkeypatch):
     assert seen == [12]
     short = tracks.session_gap_sessions(pings, max_gap=dt.timedelta(seconds=30)).collect()
     assert [(r.n_pings, r.n_anchored) for r in short] == [(1, 1)] * 120
+
+
+def test_early_sessions_are_dealt_by_the_size_of_their_pings(spark, monkeypatch):
+    again, sessionize = [], early_leaders.sessionize
+    monkeypatch.setattr(early_leaders, "sessionize", lambda df, *args: again.append(df) or sessionize(df, *args))
+    # Made-up pings, one of which came two days late.
+    pings = spark.range(10).select(
+        F.lit("a").alias("driver"), F.timestamp_seconds(F.col("id") * 60).alias("timestamp"), F.lit(1).cast("bigint").alias("id_zone"),
+        F.timestamp_seconds(F.col("id") * 60 + F.when(F.col("id") == 5, 172800).otherwise(1)).alias("received_at"),
+    )
+    found = [(r.early_count, r.final_count, r.settled) for r in early_leaders.early_leader_check(pings).collect()]
+    assert found == [(9, 10, False)]
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 1)
+    assert session.tasks_for(again[0])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from zonepulse.functions.timecols import MICROS_PER_DAY, micros
 from zonepulse.operators.ranking import daily_zone_leaders
 from zonepulse.operators.sessions import DEFAULT_LENGTH, assign_sessions, dominant_zone, session_zone_counts, sessionize, to_micros
-from zonepulse.session import materialize
+from zonepulse.session import materialize, scratch_path
+from zonepulse.sources.sinks import store_version
 
 # Digits that hold any day's number, put before a driver's name to keep days apart.
 DAY_DIGITS = 12
@@ -43,7 +44,8 @@ def early_sessions(assigned: DataFrame, final: DataFrame, wait=dt.timedelta(hour
     missing = materialize(assigned.sparkSession, missing)
     read = missing.select("driver", "day", "anew", F.explode(F.sequence(F.least(_day(F.col("anew")), "day"), F.col("day") + 1)).alias("on"))
     end = (F.col("day") + 1) * MICROS_PER_DAY
-    known = assigned.withColumn("on", _day(at)).join(read, ["driver", "on"]).where(
+    # The days to read fit a hash table, so the pings aren't sorted for the join.
+    known = assigned.withColumn("on", _day(at)).join(read.hint("shuffle_hash"), ["driver", "on"]).where(
         (at >= F.col("anew")) & (at < end + length_us) & (came < end + wait_us)
     )
     named = F.concat(F.format_string(f"%0{DAY_DIGITS}d", "day"), "driver").alias("driver")
@@ -67,7 +69,8 @@ def early_leader_check(zoned: DataFrame, wait=dt.timedelta(hours=1), length=DEFA
     and are the same session with the same count.
     """
     slim = zoned.select("driver", "timestamp", "id_zone", "received_at")
-    assigned = materialize(zoned.sparkSession, assign_sessions(slim, length))
+    # Stored as a table, whose size tells how many tasks the second round of sessions needs.
+    assigned = store_version(assign_sessions(slim, length), scratch_path(zoned.sparkSession, "assigned-pings"), 0)
     final = materialize(zoned.sparkSession, dominant_zone(session_zone_counts(assigned)))
     early = early_sessions(assigned, final, wait, length)
     leader = F.struct("driver", "session_created_at", "count")
