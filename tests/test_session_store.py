@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from helpers import nodes_of
+
 from zonepulse.operators.sessions import sessionize
 from zonepulse.streaming import streams
 from zonepulse.streaming.session_store import SessionStore
@@ -70,3 +72,20 @@ def test_equal_arrival_times_in_two_batches_are_not_late(spark, tmp_path):
     )
     assert sorted(r.driver for r in found.collect()) == ["a", "a", "b", "c"]
     assert [r.driver for r in spark.read.parquet(str(tmp_path / "out/late")).collect()] == ["d"]
+
+
+def test_latest_fix_before_each_arrival(spark):
+    rng = random.Random(5)
+    fixes = [(T0 + rng.randrange(600) * MINUTE, T0 + rng.randrange(600) * MINUTE) for _ in range(200)]
+    fixes += fixes[:20] + [(T0 + 900 * MINUTE, None), (None, T0 + 300 * MINUTE), (None, T0 - MINUTE)]
+    pings = spark.createDataFrame(fixes, "timestamp timestamp, received_at timestamp").cache()
+    arrived = [(fix, arrival) for fix, arrival in fixes if arrival]
+    micros = lambda t: (t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    want = {
+        micros(arrival): max((micros(f) for f, a in arrived if f and a < arrival), default=None) for _, arrival in arrived
+    }
+    found = streams.latest_before_arrival(pings)
+    # The arrivals are shuffled by hour for the maxima and once more for the row before, each with a row per hour after it.
+    assert nodes_of(found).count("ShuffleExchangeExec") == 4
+    got = found.selectExpr("unix_micros(received_at) AS at", "_seen").collect()
+    assert len(got) == len(want) and {r.at: r._seen for r in got} == want

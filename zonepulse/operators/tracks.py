sessions_stream_watermark: shuffle arrival times once for each step

Symptom: Each micro-batch shuffled its arrival times again and again to find late pings, and read its stored pings once more than needed.
Evidence: All rows shared a constant key, which Spark folds away, so rows already split by hour were shuffled again. Shuffles over cached pings were not reused either. Event logs over 558,345 pings: 253 stages, 170 MB shuffled, 3.99 million rows read.
Fix: Running maxima and previous rows work without a key, and the maxima per arrival time are stored once. The session store finds a batch's earliest ping in its first day's folder only.
Effect: at 1 GB of input CPU 4174 -> 3775 s, shuffle 16.45 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 30.46 -> 17.52 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 16588 -> 15024 s, shuffle 97.65 -> 50.19 GB, spill 6.78 -> 2.60 GB, read 179.17 -> 104.76 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 1348 -> 1348 MB; with hot keys, at 1 GB of input CPU 4054 -> 3744 s, shuffle 16.46 -> 8.26 GB, spill 0.00 -> 0.00 GB, read 30.14 -> 17.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -28,28 +28,30 @@ from zonepulse.schemas import PING_SPEC, require
 BUCKET = MICROS_PER_HOUR
 
 
-def _by_bucket(df: DataFrame, key: str, ts: str, bucket_us: int) -> DataFrame:
-    """Rows distributed by (key, time bucket ``_b``); rows without either are left out."""
-    return (
-        df.withColumn("_b", F.floor(micros(ts) / bucket_us))
-        .filter(F.col(key).isNotNull() & F.col("_b").isNotNull())
-        .repartition(key, "_b")
-    )
+def _by_bucket(df: DataFrame, keys: list[str], ts: str, bucket_us: int) -> DataFrame:
+    """Rows distributed by (keys, time bucket ``_b``); rows without one of these are left out."""
+    parts = [*keys, "_b"]
+    rows = df.withColumn("_b", F.floor(micros(ts) / bucket_us))
+    for part in parts:
+        rows = rows.filter(F.col(part).isNotNull())
+    return rows.repartition(*parts)
 
 
 def with_previous(
-    df: DataFrame, key: str, order: list[str], carry: list[str], bucket_us: int = BUCKET, skip_copies: bool = False
+    df: DataFrame, key: str | None, order: list[str], carry: list[str], bucket_us: int = BUCKET, skip_copies: bool = False
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the value on the previous row of
     the same ``key`` in ``order`` (whose first column is a timestamp); null on a
     key's first row. ``order`` should be a total order within each key; with
     ``skip_copies`` rows may repeat in it, and copies share the row before them all.
+    Without a ``key`` all rows form one track.
     """
-    b = _by_bucket(df, key, order[0], bucket_us)
-    w_in = Window.partitionBy(key, "_b").orderBy(*order)
+    keys = [key] if key else []
+    b = _by_bucket(df, keys, order[0], bucket_us)
+    w_in = Window.partitionBy(*keys, "_b").orderBy(*order)
     if skip_copies:
         b_ranked = b.withColumn("_rank", F.dense_rank().over(w_in))
-        before = Window.partitionBy(key, "_b").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
+        before = Window.partitionBy(*keys, "_b").orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
         lags = [F.last(c).over(before).alias(f"_lag_{c}") for c in carry]
         inner = b_ranked.select(*b.columns, (F.col("_rank") == 1).alias("_first"), *lags)
     else:
@@ -57,10 +59,10 @@ def with_previous(
         inner = b.select("*", (F.row_number().over(w_in) == 1).alias("_first"), *lags)
     # The struct takes every column, so both branches read the same shuffled rows.
     rest = [c for c in df.columns if c not in order]
-    last = b.groupBy(key, "_b").agg(F.max(F.struct(*order, *rest)).alias("_last"))
-    w_b = Window.partitionBy(key).orderBy("_b")
-    summary = last.select(key, "_b", F.lag("_last").over(w_b).alias("_prev_last"))
-    j = inner.join(summary, [key, "_b"], "left")
+    last = b.groupBy(*keys, "_b").agg(F.max(F.struct(*order, *rest)).alias("_last"))
+    w_b = Window.partitionBy(*keys).orderBy("_b")
+    summary = last.select(*keys, "_b", F.lag("_last").over(w_b).alias("_prev_last"))
+    j = inner.join(summary, [*keys, "_b"], "left")
     return j.select(
         *df.columns,
         *[
@@ -71,22 +73,25 @@ def with_previous(
 
 
 def carry_forward_max(
-    df: DataFrame, key: str, order: list[str], value: Column, name: str, bucket_us: int = BUCKET
+    df: DataFrame, key: str | None, order: list[str], value: Column, name: str, bucket_us: int = BUCKET
 ) -> DataFrame:
     """Add ``name``: the largest ``value`` over rows of the same key up to and
     including this one in ``order``. With ``value`` set only on run-start rows
     (and growing along the order), this labels each row with its run's start.
+    Without a ``key`` all rows form one track.
     """
-    b = _by_bucket(df.withColumn("_v", value), key, order[0], bucket_us)
+    keys = [key] if key else []
+    # The value is worked out after the shuffle, so both branches below ask for the same columns of it.
+    b = _by_bucket(df, keys, order[0], bucket_us).withColumn("_v", value)
     # A range frame includes rows tied with the current one, so exact copies
     # always see each other's run starts.
-    w_in = Window.partitionBy(key, "_b").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w_in = Window.partitionBy(*keys, "_b").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     inner = b.withColumn("_in", F.max("_v").over(w_in))
     # Taking every column along keeps both branches on the same shuffled rows.
-    per = b.groupBy(key, "_b").agg(F.max(F.struct("_v", *df.columns)).alias("_bm"))
-    w_b = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = per.select(key, "_b", F.max("_bm").over(w_b)["_v"].alias("_before"))
-    j = inner.join(summary, [key, "_b"], "left")
+    per = b.groupBy(*keys, "_b").agg(F.max(F.struct("_v", *df.columns)).alias("_bm"))
+    w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = per.select(*keys, "_b", F.max("_bm").over(w_b)["_v"].alias("_before"))
+    j = inner.join(summary, [*keys, "_b"], "left")
     return j.select(*df.columns, F.greatest("_in", "_before").alias(name))
 
 

@@ -79,9 +79,11 @@ class SessionStore:
         # Only batches up to this one count, so replaying an old batch sees
         # the pings it saw the first time.
         folders = [(b, d) for b, d in self._folders("pings") if b <= key]
-        fresh = self._stored("pings", _PINGS, [(b, d) for b, d in folders if b == key])
+        new = [(b, d) for b, d in folders if b == key]
+        fresh = self._stored("pings", _PINGS, new)
         firsts = fresh.groupBy("driver").agg(F.min(micros("timestamp")).alias("_t"))
-        earliest = firsts.agg(F.min("_t")).first()[0]
+        # Folders are in order of days, so the first one holds the batch's earliest ping.
+        earliest = self._stored("pings", _PINGS, new[:1]).agg(F.min(micros("timestamp"))).first()[0]
         since = float("inf") if earliest is None else (earliest - length) // MICROS_PER_DAY
         stored = self._stored("pings", _PINGS, [(b, d) for b, d in folders if d >= since])
         if previous is None:

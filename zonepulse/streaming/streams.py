@@ -20,6 +20,7 @@ from zonepulse.operators.ranking import top_driver_per_zone
 from zonepulse.operators.sessions import DEFAULT_LENGTH, to_micros
 from zonepulse.operators.spatial import map_to_zone, zone_index_for
 from zonepulse.operators.tracks import carry_forward_max, with_previous
+from zonepulse.session import materialize
 from zonepulse.sources import landing
 from zonepulse.streaming.session_store import SESSION_COLUMNS, SessionStore
 
@@ -121,9 +122,13 @@ def latest_before_arrival(pings: DataFrame) -> DataFrame:
     The pings are reduced to one row per arrival time first; running maxima over
     these are built per hour and then joined up, so no task takes them all.
     """
-    arrivals = pings.groupBy("received_at").agg(F.max(micros("timestamp")).alias("_max")).withColumn("_all", F.lit(0))
-    running = carry_forward_max(arrivals, "_all", ["received_at"], F.col("_max"), "_upto")
-    return with_previous(running, "_all", ["received_at"], ["_upto"]).select("received_at", F.col("prev__upto").alias("_seen"))
+    arrived = pings.filter(F.col("received_at").isNotNull())
+    # Stored, as Spark shuffles cached pings again for each use of these rows.
+    arrivals = materialize(
+        pings.sparkSession, arrived.groupBy("received_at").agg(F.max(micros("timestamp")).alias("_max"))
+    )
+    running = carry_forward_max(arrivals, None, ["received_at"], F.col("_max"), "_upto").drop("_max")
+    return with_previous(running, None, ["received_at"], ["_upto"]).select("received_at", F.col("prev__upto").alias("_seen"))
 
 
 def sessions_stream_watermark(
